@@ -61,8 +61,12 @@ def registry_extract_load(spark: SparkSession, data_dir: str,
 def source_profile(spark: SparkSession, data_dir: str,
                    cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distinct patients per extract, ECG counts and the procedure window."""
-    s = open_study(spark, data_dir, cfg)
-    tables = canonical_tables(s.reg)
+    return profile_of(open_study(spark, data_dir, cfg).reg, cfg)
+
+
+def profile_of(reg: Registry, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Source profile of one registry."""
+    tables = canonical_tables(reg)
     no_time = F.lit(None).cast("timestamp_ntz")
     no_count = F.lit(None).cast("long")
     parts = [
@@ -70,7 +74,7 @@ def source_profile(spark: SparkSession, data_dir: str,
         .select(F.lit(f"patients_{name}").alias("metric"), "count", no_time.alias("time"))
         for name in SOURCE_ORDER
     ]
-    e = s.reg.ecg
+    e = reg.ecg
     interp = F.col("ECG_NPU") == cfg.npu_interpretation
     with_text = interp & F.col("ECG_TEXT").isNotNull()
     ecg_id = F.struct("ECG_ID")
@@ -84,7 +88,7 @@ def source_profile(spark: SparkSession, data_dir: str,
     names = ["ecgs", "ecgs_interpreted", "ecgs_interpreted_text"]
     parts.append(ecg_counts.unpivot([], names, "metric", "count")
                  .select("metric", F.col("count").cast("long"), no_time.alias("time")))
-    window = s.reg.population.agg(F.min("PROC_YMD").alias("lo"), F.max("PROC_YMD").alias("hi"))
+    window = reg.population.agg(F.min("PROC_YMD").alias("lo"), F.max("PROC_YMD").alias("hi"))
     parts.append(window.unpivot([], [F.col("lo").alias("first_procedure"),
                                      F.col("hi").alias("last_procedure")], "metric", "time")
                  .select("metric", no_count.alias("count"), "time"))

@@ -96,7 +96,12 @@ def cohort_attrition(spark: SparkSession, data_dir: str,
 
     Each count is one small aggregate; they are stacked into (label, n) rows.
     """
-    s = open_study(spark, data_dir, cfg)
+    return attrition_of(open_study(spark, data_dir, cfg))
+
+
+def attrition_of(s) -> DataFrame:
+    """Attrition counts of one ``Study``."""
+    cfg = s.cfg
     pop = s.reg.population
     tavi_rows = pop.filter(F.col("AVR_SKS").startswith(cfg.tavi_code))
     parts: list[DataFrame] = []

@@ -9,6 +9,7 @@ from cohortlens.config import DEFAULT_CONFIG, StudyConfig
 from cohortlens.functions.time import (
     as_timestamp, calendar_years, days_between, local_to_instant,
 )
+from cohortlens.operators.episodes import merge_episodes
 from cohortlens.operators.joins import anti_join, join_null_safe
 from cohortlens.plans._base import open_study
 
@@ -112,7 +113,34 @@ def index_length_of_stay(spark: SparkSession, data_dir: str,
              "min_los", "max_los")
 
 
+def episodes_of(stays: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Episodes per CPR from distinct stays, with internal instants.
+
+    Stays with a null CPR or bound, or ending before they start, are left out;
+    stays less than ``index_gap_hours`` apart merge.
+    """
+    valid = stays.filter(F.col("CPR").isNotNull() & F.col("ADM_IN").isNotNull()
+                         & F.col("ADM_OUT").isNotNull() & (F.col("ADM_OUT") >= F.col("ADM_IN")))
+    inst = valid.select(
+        "CPR",
+        local_to_instant(F.col("ADM_IN"), cfg.local_tz).alias("IN_I"),
+        local_to_instant(F.col("ADM_OUT"), cfg.local_tz).alias("OUT_I"),
+    )
+    return merge_episodes(inst, ["CPR"], "IN_I", "OUT_I", cfg.index_gap_hours, "previous",
+                          out_start="EP_IN", out_end="EP_OUT", count_name="stays")
+
+
+def admission_episodes(spark: SparkSession, data_dir: str,
+                       cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every patient's ward stays merged into hospital episodes (5-hour rule)."""
+    s = open_study(spark, data_dir, cfg)
+    eps = episodes_of(s.reg.stays, cfg)
+    return eps.select("CPR", "episode", as_timestamp(F.col("EP_IN")).alias("EP_IN"),
+                      as_timestamp(F.col("EP_OUT")).alias("EP_OUT"), "stays")
+
+
 __all__ = [
+    "admission_episodes", "episodes_of",
     "tavi_index_patients", "tavi_index_episodes", "tavi_index_episodes_local_dates",
     "tavi_index_episodes_running_max", "index_patients_without_stay", "index_patient_age",
     "readmission_within_30_days", "index_length_of_stay",

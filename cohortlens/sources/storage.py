@@ -52,6 +52,11 @@ class HadoopFS:
     def exists(self, path: str) -> bool:
         return bool(self._fs(path).exists(self._Path(path)))
 
+    def is_file(self, path: str) -> bool:
+        fs = self._fs(path)
+        p = self._Path(path)
+        return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
     def mtime(self, path: str) -> int:
         """Latest modification time (ms) of a file or of any file below a folder."""
         fs = self._fs(path)
@@ -81,44 +86,14 @@ class HadoopFS:
             fs.mkdirs(parent)
         return bool(fs.rename(self._Path(src), self._Path(dst)))
 
-    def write_text(self, path: str, text: str) -> bool:
-        """Create a small text file atomically; an existing file is kept.
-
-        The text goes to a sibling written by this call and is renamed into
-        place.  Returns False when ``path`` already existed.
-        """
-        tmp = f"{path}.tmp-{uuid.uuid4().hex}"
-        fs = self._fs(tmp)
-        out = fs.create(self._Path(tmp), False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        parent = self._Path(path).getParent()
-        if parent is not None and not fs.exists(parent):
-            fs.mkdirs(parent)
-        if fs.exists(self._Path(path)) or not fs.rename(self._Path(tmp), self._Path(path)):
-            fs.delete(self._Path(tmp), False)
-            return False
-        return True
-
-    def read_text(self, path: str) -> str | None:
+    def touch(self, path: str) -> bool:
+        """Create an empty file; False if it already existed."""
         fs = self._fs(path)
         p = self._Path(path)
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        try:
-            chunks = []
-            buf = bytearray(65536)
-            while True:
-                n = stream.read(buf)
-                if n is None or n < 0:
-                    break
-                chunks.append(bytes(buf[:n]))
-            return b"".join(chunks).decode("utf-8")
-        finally:
-            stream.close()
+        parent = p.getParent()
+        if parent is not None and not fs.exists(parent):
+            fs.mkdirs(parent)
+        return bool(fs.createNewFile(p))
 
 
 def write_atomically(df: DataFrame, path: str, fmt: str = "parquet", **options) -> str:
