@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from cohortlens.config import DEFAULT_CONFIG, StudyConfig
 from cohortlens.functions.codes import label_by_prefix, starts_with_any
@@ -24,17 +23,17 @@ from cohortlens.functions.text import any_flag, conduction_flags, is_paced_text
 from cohortlens.functions.time import as_timestamp
 from cohortlens.plans.index import episodes_of
 from cohortlens.operators.joins import anti_join, semi_join
-from cohortlens.sources.schemas import ADMISSIONS, EXTRACTS
+from cohortlens.sources.schemas import ADMISSIONS, EXTRACTS, schema_of
 from cohortlens.sources.storage import HadoopFS, job_folder
 from cohortlens.streaming.tables import AppendTable, SnapshotTable
 
-PACED_SCHEMA = StructType.fromDDL(
+PACED_SCHEMA = schema_of(
     "PID string, ECG_ID string, ECG_YMDHMS timestamp_ntz, PM int")
-FLAGS_SCHEMA = StructType.fromDDL(
+FLAGS_SCHEMA = schema_of(
     "PID string, ECG_ID string, LBBB int, RBBB int, LAFB int, LPFB int")
-EPISODES_SCHEMA = StructType.fromDDL(
+EPISODES_SCHEMA = schema_of(
     "CPR string, episode int, EP_IN timestamp_ntz, EP_OUT timestamp_ntz, stays bigint")
-EXPOSURE_SCHEMA = StructType.fromDDL(
+EXPOSURE_SCHEMA = schema_of(
     "CPR string, class string, orders bigint, first_order timestamp_ntz, "
     "last_order timestamp_ntz")
 
