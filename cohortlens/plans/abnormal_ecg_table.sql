@@ -23,14 +23,15 @@ matched AS (
                        AND CAST(timezone('UTC', s.OUT_I) AS DATE)
 ),
 gaps AS (
-  SELECT *, lag(OUT_I) OVER (PARTITION BY PID, CPR, TAVI_YMD ORDER BY IN_I, OUT_I) AS prev_out
-  FROM matched
+  SELECT *, lag(OUT_I) OVER (PARTITION BY PID, CPR, TAVI_YMD ORDER BY rn) AS prev_out
+  FROM (SELECT *, row_number() OVER (PARTITION BY PID, CPR, TAVI_YMD ORDER BY IN_I, OUT_I) AS rn
+        FROM matched)
 ),
 marked AS (
   SELECT *, sum(CASE WHEN prev_out IS NULL
                        OR epoch_us(IN_I) - epoch_us(prev_out) >= 18000000000
                      THEN 1 ELSE 0 END)
-              OVER (PARTITION BY PID, CPR, TAVI_YMD ORDER BY IN_I, OUT_I
+              OVER (PARTITION BY PID, CPR, TAVI_YMD ORDER BY rn
                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ep
   FROM gaps
 ),
@@ -59,13 +60,14 @@ dkept AS (
     FROM pairs) WHERE rn = 1
 ),
 dgaps AS (
-  SELECT PID, IN_I, OUT_I, lag(OUT_I) OVER (PARTITION BY PID ORDER BY IN_I, OUT_I) AS prev_out
-  FROM pairs WHERE n > 1
+  SELECT PID, IN_I, OUT_I, rn, lag(OUT_I) OVER (PARTITION BY PID ORDER BY rn) AS prev_out
+  FROM (SELECT *, row_number() OVER (PARTITION BY PID ORDER BY IN_I, OUT_I) AS rn
+        FROM pairs WHERE n > 1)
 ),
 dmarked AS (
   SELECT *, sum(CASE WHEN prev_out IS NULL
                        OR epoch_us(IN_I) - epoch_us(prev_out) >= 10800000000 THEN 1 ELSE 0 END)
-              OVER (PARTITION BY PID ORDER BY IN_I, OUT_I
+              OVER (PARTITION BY PID ORDER BY rn
                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ep
   FROM dgaps
 ),

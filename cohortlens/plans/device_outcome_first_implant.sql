@@ -22,13 +22,14 @@ onfirst AS (
   SELECT p.* FROM pairs p JOIN firsts f ON p.CPR IS NOT DISTINCT FROM f.CPR AND p.DEV_DATE = f.d
 ),
 g AS (
-  SELECT *, lag(OUT_I) OVER (PARTITION BY PID, CPR, DEV_DATE, PROCS ORDER BY IN_I, OUT_I) AS prev_out
-  FROM onfirst
+  SELECT *, lag(OUT_I) OVER (PARTITION BY PID, CPR, DEV_DATE, PROCS ORDER BY rn) AS prev_out
+  FROM (SELECT *, row_number() OVER (PARTITION BY PID, CPR, DEV_DATE, PROCS ORDER BY IN_I, OUT_I) AS rn
+        FROM onfirst)
 ),
 m AS (
   SELECT *, sum(CASE WHEN prev_out IS NULL
                        OR epoch_us(IN_I) - epoch_us(prev_out) >= 10800000000 THEN 1 ELSE 0 END)
-              OVER (PARTITION BY PID, CPR, DEV_DATE, PROCS ORDER BY IN_I, OUT_I
+              OVER (PARTITION BY PID, CPR, DEV_DATE, PROCS ORDER BY rn
                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ep
   FROM g
 )
