@@ -221,14 +221,17 @@ def approx_patients_per_source(spark: SparkSession, data_dir: str,
 
 def patient_identity_components(spark: SparkSession, data_dir: str,
                                 cfg: StudyConfig = DEFAULT_CONFIG,
-                                max_rounds: int = 100) -> DataFrame:
+                                max_rounds: int | None = None) -> DataFrame:
     """Connected identity groups of every PID and CPR seen together in a row.
 
     Min-label propagation with pointer jumping over the identifier graph:
     each round every node takes the least label among itself and its
     neighbours, then the label of its label.  Rounds stop when no label
     changes; each round's labels are checkpointed to the shared checkpoint
-    folder so lineage stays short.
+    folder so lineage stays short.  The rounds needed grow with the diameter
+    of the largest group (logarithmically, thanks to the jumps); a given
+    ``max_rounds`` that is reached before convergence raises rather than
+    returning partial groups.
     """
     from cohortlens.sources.storage import checkpoint_root
 
@@ -246,7 +249,11 @@ def patient_identity_components(spark: SparkSession, data_dir: str,
     nodes = labelled.select(F.col("p").alias("node")).unionByName(
         labelled.select(F.col("c").alias("node"))).filter(F.col("node").isNotNull()).distinct()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
+        rounds += 1
         via = both.join(labels.withColumnRenamed("node", "b"), "b") \
             .groupBy("a").agg(F.min("label").alias("nb"))
         step = labels.join(via.withColumnRenamed("a", "node"), "node", "left").select(

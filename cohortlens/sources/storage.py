@@ -1,8 +1,9 @@
 """Where jobs write, and atomic, versioned table writes on a Hadoop file system.
 
 Jobs write under the shared folder that the cluster names in
-``spark.checkpoint.dir``.  Only when no such folder is set (a local session)
-is a fresh local folder created and registered as the checkpoint folder.
+``spark.checkpoint.dir``.  Only a local session without such a folder gets a
+fresh local folder registered as its checkpoint folder; a cluster session
+without one is an error, since a machine-local folder is not shared.
 File-system calls go through Hadoop's ``FileSystem`` so the same code works
 on HDFS, object stores and local disks.
 """
@@ -22,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
             root = tempfile.mkdtemp(prefix="cohortlens-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
