@@ -146,17 +146,20 @@ def conduction_flag_transitions(spark: SparkSession, data_dir: str,
         .groupBy("CPR").agg(F.min("ECG_ID").alias("pre_ECG_ID"))
     post_id = post.groupBy("CPR").agg(
         F.min(F.struct("ECG_YMDHMS", "ECG_ID"))["ECG_ID"].alias("post_ECG_ID"))
-    flags = s.text_flags.select("ECG_ID", "LBBB", "RBBB")
+    # Flags are keyed by (PID, ECG_ID); the chosen ECGs belong to the row's PID.
+    flags = s.text_flags.select("PID", "ECG_ID", "LBBB", "RBBB")
     out = join_null_safe(idx, pre_id, ["CPR"], "left")
     out = join_null_safe(out, post_id, ["CPR"], "left")
 
     def flag_cols(suffix: str) -> DataFrame:
-        return flags.select(F.col("ECG_ID").alias(f"__id{suffix}"),
+        return flags.select(F.col("PID").alias(f"__pid{suffix}"), F.col("ECG_ID").alias(f"__id{suffix}"),
                             F.col("LBBB").alias(f"__l{suffix}"), F.col("RBBB").alias(f"__r{suffix}"))
 
     fpre, fpost = flag_cols("pre"), flag_cols("post")
-    out = out.join(fpre, out["pre_ECG_ID"] == fpre["__idpre"], "left")
-    out = out.join(fpost, out["post_ECG_ID"] == fpost["__idpost"], "left")
+    out = out.join(fpre, (out["pre_ECG_ID"] == fpre["__idpre"])
+                   & out["PID"].eqNullSafe(fpre["__pidpre"]), "left")
+    out = out.join(fpost, (out["post_ECG_ID"] == fpost["__idpost"])
+                   & out["PID"].eqNullSafe(fpost["__pidpost"]), "left")
 
     def flag(value: str, id_col: str):
         return F.coalesce(F.col(value), F.when(F.col(id_col).isNotNull(), F.lit(0))).cast("int")
