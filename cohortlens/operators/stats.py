@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 
 def contingency(df: DataFrame, row: str, col: str, name: str = "n") -> DataFrame:
@@ -54,14 +52,19 @@ def chi2_upper_tail(x: float, df: int) -> float:
     return total
 
 
-@F.pandas_udf(DoubleType())
-def chi2_upper_tail_udf(x: pd.Series, df: pd.Series) -> pd.Series:
-    """Vectorised wrapper of :func:`chi2_upper_tail` for result rows."""
-    out = [
-        None if (pd.isna(a) or pd.isna(b)) else chi2_upper_tail(float(a), int(b))
-        for a, b in zip(x, df)
-    ]
-    return pd.Series(out, dtype="float64")
+def chi2_upper_tail_col(x: Column, df: Column) -> Column:
+    """P(X >= x) as a column, evaluated in the JVM.
+
+    The upper tail is the regularised upper incomplete gamma function
+    ``Q(df / 2, x / 2)``, called through ``reflect`` from Commons Math, which
+    every Spark distribution ships.  Null in, null out.
+    """
+    ok = x.isNotNull() & df.isNotNull() & (df > 0)
+    a = F.when(ok, df.cast("double") / 2).otherwise(F.lit(1.0))
+    h = F.when(ok, F.greatest(x.cast("double"), F.lit(0.0)) / 2).otherwise(F.lit(1.0))
+    q = F.reflect(F.lit("org.apache.commons.math3.special.Gamma"),
+                  F.lit("regularizedGammaQ"), a, h).cast("double")
+    return F.when(ok, q)
 
 
 def chi_squared(cells: DataFrame, row: str, col: str, n: str = "n",
@@ -106,8 +109,8 @@ def chi_squared(cells: DataFrame, row: str, col: str, n: str = "n",
     )
     return out.select(
         "statistic", "df",
-        chi2_upper_tail_udf(F.col("statistic"), F.col("df")).alias("p_value"),
+        chi2_upper_tail_col(F.col("statistic"), F.col("df")).alias("p_value"),
         "statistic_plain",
-        chi2_upper_tail_udf(F.col("statistic_plain"), F.col("df")).alias("p_plain"),
+        chi2_upper_tail_col(F.col("statistic_plain"), F.col("df")).alias("p_plain"),
         "n",
     )

@@ -97,7 +97,10 @@ def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CON
         return Registry(**{n: table(f"canonical_{n}") for n in SOURCE_ORDER})
 
     def study(**overrides: str) -> Study:
-        return Study(canonical(), cfg, {k: table(v) for k, v in overrides.items()})
+        # Steps here are written by the run itself, so the study does not
+        # checkpoint them a second time.
+        return Study(canonical(), cfg, {k: table(v) for k, v in overrides.items()},
+                     materialize=False)
 
     steps: list[Step] = []
     for name in SOURCE_ORDER:

@@ -1,9 +1,13 @@
 """The study as a composition of DataFrame steps.
 
 ``Study`` wires the steps of the cohort study over one ``Registry``.  Each step
-is a lazily built DataFrame, cached on the object (not in Spark's memory), so
-a query that needs several steps gets one plan in which Catalyst can reuse
-identical exchanges.  Instants inside the steps are ``timestamp_ntz`` values
+is a lazily built DataFrame, cached on the object (not in Spark's memory).
+The steps that several later plans read -- index episodes, timing pairs,
+the cohort, exposed classes and per-patient findings -- are small next to the
+extracts they come from; a materialising study checkpoints each of them once
+to the session's shared checkpoint folder when first used.  Every later plan then reads the written
+rows instead of re-scanning and re-joining the extracts, and a lost executor
+costs a re-read of those files rather than a replay of the whole lineage.  Instants inside the steps are ``timestamp_ntz`` values
 holding UTC wall clocks (see ``functions.time``); the ``*_output`` methods
 convert them to zoned timestamps for callers.
 
@@ -40,10 +44,26 @@ from cohortlens.operators.reshape import indicator_pivot, value_pivot
 from cohortlens.operators.stats import chi_squared, contingency
 from cohortlens.operators.topk import first_per_key
 from cohortlens.sources.registry import Registry
+from cohortlens.sources.storage import checkpoint_root
 
 WIDE_PREFIX = "x"
 
 
+def _shared_step(build):
+    """A cached step that a materialising study writes once to the checkpoint folder."""
+
+    def step(self):
+        df = build(self)
+        if self.materialize:
+            checkpoint_root(df.sparkSession)
+            df = df.checkpoint(eager=True)
+        return df
+
+    step.__name__ = build.__name__
+    step.__doc__ = build.__doc__
+    return cached_property(step)
+
+
 def _instant_out(df: DataFrame, *cols: str) -> DataFrame:
     """Replace internal instants by zoned timestamps."""
     return df.withColumns({c: as_timestamp(F.col(c)) for c in cols})
@@ -54,13 +74,14 @@ class Study:
 
     ``overrides`` replaces named steps by given DataFrames (for example tables
     already written by an earlier run), so later steps read them instead of
-    recomputing.
+    recomputing.  ``materialize`` checkpoints the shared steps (see above).
     """
 
     def __init__(self, registry: Registry, cfg: StudyConfig = DEFAULT_CONFIG,
-                 overrides: dict[str, DataFrame] | None = None):
+                 overrides: dict[str, DataFrame] | None = None, materialize: bool = True):
         self.reg = registry
         self.cfg = cfg
+        self.materialize = materialize
         for name, df in (overrides or {}).items():
             self.__dict__[name] = df
 
@@ -107,7 +128,7 @@ class Study:
         )
         return merged.select("PID", "CPR", "TAVI_IN", "TAVI_YMD", "TAVI_OUT").distinct()
 
-    @cached_property
+    @_shared_step
     def index_episodes(self) -> DataFrame:
         """Hospital episode around each index TAVI (instants internal)."""
         return self._index_episodes(self.index_patients, self.stays, self.cfg.gap_from)
@@ -190,7 +211,7 @@ class Study:
         return merged.select("PID", "CPR", "DEV_IN", "DEV_DATE", "DEV_OUT", "PROCS")
 
     # ----------------------------------------------------------------- timing
-    @cached_property
+    @_shared_step
     def timing(self) -> DataFrame:
         """Each (index episode, device episode) pair of a patient with its GROUP."""
         c = self.cfg
@@ -243,9 +264,19 @@ class Study:
         """Listed components present per ECG_ID."""
         c = self.cfg
         e = self.reg.ecg.filter(F.col("ECG_ID").isNotNull())
-        listed = F.col("ECG_NPU").isin(*c.ecg_codes)
+        # Each listed code owns one bit; OR-ing the bits of an ECG's rows and
+        # counting them gives its distinct listed codes in one hash
+        # aggregation (no distinct rewrite, one shuffle, partial merge).
+        slot = F.array_position(F.array(*[F.lit(int(x)) for x in c.ecg_codes]), F.col("ECG_NPU"))
+        one = F.lit(1).cast("long")
+        bit = F.when(slot > 0, F.call_function("shiftleft", one, (slot - 1).cast("int"))) \
+            .otherwise(F.lit(0).cast("long"))
+        if len(c.ecg_codes) <= 63:
+            components = F.bit_count(F.bit_or(bit))
+        else:
+            components = F.count_distinct(F.when(slot > 0, F.col("ECG_NPU")))
         return e.groupBy("ECG_ID").agg(
-            F.count_distinct(F.when(listed, F.col("ECG_NPU"))).cast("int").alias("components"),
+            components.cast("int").alias("components"),
             F.count(F.lit(1)).alias("rows"),
         ).withColumn("usable", F.col("components") >= F.lit(c.min_components))
 
@@ -286,7 +317,7 @@ class Study:
             "PID", "CPR", "TAVI_YMD", "DEV_DATE", "TAVI_OUT", group.alias("GROUP")
         ).filter(F.col("GROUP") != "Known")
 
-    @cached_property
+    @_shared_step
     def cohort(self) -> DataFrame:
         """Study cohort rows with demographics (TAVI_OUT as an internal instant)."""
         kept = anti_join(self.cohort_before_washout, self.prior_paced_pids, ["PID"])
@@ -384,7 +415,7 @@ class Study:
             ),
         )
 
-    @cached_property
+    @_shared_step
     def exposed_classes(self) -> DataFrame:
         """Distinct (PID, class) of cohort patients with a counted order."""
         c = self.cfg
@@ -454,7 +485,7 @@ class Study:
         return report_table(summary, "GROUP", self.BASELINE_NAMES,
                             [*c.groups, c.total_label], c.report_digits)
 
-    @cached_property
+    @_shared_step
     def findings(self) -> DataFrame:
         """Per cohort row: threshold flags of the chosen ECG and its text flags."""
         c = self.cfg
