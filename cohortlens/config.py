@@ -27,6 +27,10 @@ class StudyConfig:
     index_gap_hours: float = 5.0
     device_gap_hours: float = 3.0
 
+    # Stays shorter than this many days are matched to device dates day by
+    # day; longer ones by a range comparison (same result, different plan).
+    stay_bin_days: int = 366
+
     # A device admission up to this many days after index discharge is Late.
     late_days: float = 30.0
 

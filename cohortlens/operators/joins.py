@@ -73,16 +73,33 @@ def anti_join(left: DataFrame, right: DataFrame, keys) -> DataFrame:
 
 
 def interval_join(events: DataFrame, spans: DataFrame, keys, at: str, start: str,
-                  end: str, how: str = "inner") -> DataFrame:
+                  end: str, how: str = "inner", bin_days: int | None = None) -> DataFrame:
     """Pair each event with every span of the same entity that contains it.
 
     ``at`` (on ``events``) must lie in ``[start, end]`` (on ``spans``), closed
     at both ends; a null bound or a reversed span matches nothing.
+
+    With ``bin_days`` (dates only, inner join) a span shorter than that many
+    days is spread over the days it covers and matched on ``(keys, day)``, so
+    the join stays an equi-join on a key that splits even a very large entity
+    (one patient, or the null key, holding many events and many spans) by day
+    instead of comparing all of its events with all of its spans.  Only spans
+    of entities that have events are spread.  Longer spans, which are rare,
+    take the range comparison, so the result is the same either way.
     """
-    return join_null_safe(
-        events, spans, keys, how,
-        residual=lambda e, s: e[at].between(s[start], s[end]),
-    )
+    def between(e, s):
+        return e[at].between(s[start], s[end])
+
+    if bin_days is None or how != "inner":
+        return join_null_safe(events, spans, keys, how, residual=between)
+    keys = list(keys)
+    spans = semi_join(spans, events.select(*keys), keys)
+    length = F.datediff(F.col(end), F.col(start))
+    short = spans.filter(length.between(0, bin_days - 1)).withColumn(
+        "__day", F.explode(F.sequence(F.col(start), F.col(end))))
+    by_day = join_null_safe(events, short, keys, residual=lambda e, s: e[at] == s["__day"])
+    long = join_null_safe(events, spans.filter(length >= bin_days), keys, residual=between)
+    return by_day.drop("__day").unionByName(long)
 
 
 def exclude_prior(cohort: DataFrame, events: DataFrame, keys, at: str, anchor: str,

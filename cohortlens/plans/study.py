@@ -38,7 +38,7 @@ from cohortlens.functions.time import (
     instant_date, local_to_instant, relabel_as_local, wall_date,
 )
 from cohortlens.operators.episodes import merge_episodes
-from cohortlens.operators.joins import anti_join, join_null_safe, semi_join
+from cohortlens.operators.joins import anti_join, interval_join, join_null_safe, semi_join
 from cohortlens.operators.report import difference, ratio, report_table, summarise_with_total
 from cohortlens.operators.reshape import indicator_pivot, value_pivot
 from cohortlens.operators.stats import chi_squared, contingency
@@ -165,9 +165,11 @@ class Study:
         """Every (bundle, stay) pair whose stay dates contain the device date."""
         from pyspark.sql import Window
 
-        pairs = join_null_safe(
-            self.device_bundles, self.stays, ["PID", "CPR"],
-            residual=lambda b, s: b["DEV_DATE"].between(s["IN_D"], s["OUT_D"]),
+        # Spread over days: a patient (or the null key) with many device days
+        # and many stays is matched day by day, not all pairs.
+        pairs = interval_join(
+            self.device_bundles, self.stays, ["PID", "CPR"], "DEV_DATE", "IN_D", "OUT_D",
+            bin_days=self.cfg.stay_bin_days,
         )
         return pairs.withColumn(
             "n", F.count(F.lit(1)).over(Window.partitionBy("CPR", "DEV_DATE"))
