@@ -2,13 +2,40 @@
 
 from __future__ import annotations
 
+from collections import OrderedDict
+
 from pyspark.sql import SparkSession
 
 from cohortlens.config import DEFAULT_CONFIG, StudyConfig
 from cohortlens.plans.study import Study
-from cohortlens.sources.registry import load_registry
+from cohortlens.sources.registry import EXTRACTS, load_registry
+from cohortlens.sources.storage import HadoopFS
+
+# Studies kept per session, data folder, configuration and extract versions.
+_STUDIES: OrderedDict[tuple, Study] = OrderedDict()
+_KEEP = 8
 
 
 def open_study(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> Study:
-    """A ``Study`` over the extracts in ``data_dir``."""
-    return Study(load_registry(spark, data_dir), cfg)
+    """A ``Study`` over the extracts in ``data_dir``, shared while they are unchanged.
+
+    Queries of one session over the same extracts and configuration get the
+    same ``Study``, so a step checkpointed for one query (the cohort, say) is
+    read by the next instead of being rebuilt from the extracts -- the way a
+    study pipeline reuses a step's output file.  The key holds the
+    modification time of every extract, so replacing an extract gives a new
+    study.
+    """
+    data_dir = data_dir.rstrip("/")
+    fs = HadoopFS(spark)
+    stamp = tuple(fs.mtime(f"{data_dir}/{name}.parquet") for name in EXTRACTS)
+    key = (spark.sparkContext.applicationId, data_dir, cfg, stamp)
+    study = _STUDIES.get(key)
+    if study is None:
+        study = Study(load_registry(spark, data_dir), cfg)
+        _STUDIES[key] = study
+        while len(_STUDIES) > _KEEP:
+            _STUDIES.popitem(last=False)
+    else:
+        _STUDIES.move_to_end(key)
+    return study

@@ -2,9 +2,9 @@
 
 ``Study`` wires the steps of the cohort study over one ``Registry``.  Each step
 is a lazily built DataFrame, cached on the object (not in Spark's memory).
-The steps that several later plans read -- index episodes, timing pairs,
-the cohort, exposed classes and per-patient findings -- are small next to the
-extracts they come from; a materialising study checkpoints each of them once
+The steps that several later plans read -- index and device episodes,
+timing pairs, the cohort, the chosen ECGs, exposed classes and per-patient
+findings -- are small next to the extracts they come from; a materialising study checkpoints each of them once
 to the session's shared checkpoint folder when first used.  Every later plan then reads the written
 rows instead of re-scanning and re-joining the extracts, and a lost executor
 costs a re-read of those files rather than a replay of the whole lineage.  Instants inside the steps are ``timestamp_ntz`` values
@@ -175,7 +175,7 @@ class Study:
             "n", F.count(F.lit(1)).over(Window.partitionBy("CPR", "DEV_DATE"))
         )
 
-    @cached_property
+    @_shared_step
     def device_episodes(self) -> DataFrame:
         """One kept device pair per CPR, widened to any merged episodes of its PID."""
         pairs = self.device_pairs
@@ -389,7 +389,7 @@ class Study:
         rows = join_null_safe(self.reg.ecg, chosen, ["PID", "ECG_ID"], "left_semi")
         return self.wide(rows)
 
-    @cached_property
+    @_shared_step
     def chosen_wide(self) -> DataFrame:
         return self.selection()
 

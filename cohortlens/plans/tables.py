@@ -15,7 +15,7 @@ from cohortlens.plans.study import WIDE_PREFIX
 def index_ecg_selection(spark: SparkSession, data_dir: str,
                         cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """One usable, non-paced ECG per cohort patient and window, widened."""
-    return open_study(spark, data_dir, cfg).selection()
+    return open_study(spark, data_dir, cfg).chosen_wide
 
 
 def index_ecg_selection_true_discharge(spark: SparkSession, data_dir: str,
