@@ -27,6 +27,10 @@ class StudyConfig:
     index_gap_hours: float = 5.0
     device_gap_hours: float = 3.0
 
+    # Merging all of a patient's stays scans them per time bucket of this
+    # many days, so one patient key holding very many stays is split.
+    episode_bucket_days: int | None = 31
+
     # Stays shorter than this many days are matched to device dates day by
     # day; longer ones by a range comparison (same result, different plan).
     stay_bin_days: int = 366

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.time import MICROS_PER_HOUR, micros_between
+from cohortlens.operators.joins import join_null_safe
 
 
 def mark_episodes(df: DataFrame, by, start: str, end: str, gap_hours: float,
-                  gap_from: str = "previous", order=None, name: str = "episode") -> DataFrame:
+                  gap_from: str = "previous", order=None, name: str = "episode",
+                  bucket_days: int | None = None) -> DataFrame:
     """Number the episodes of each ``by`` group, from 1.
 
     Rows are ordered by ``start`` then ``end`` (then ``order`` columns).  A row
@@ -17,7 +21,14 @@ def mark_episodes(df: DataFrame, by, start: str, end: str, gap_hours: float,
     ``gap_hours`` after the previous row's ``end`` (``gap_from='previous'``)
     or after the latest ``end`` of all earlier rows (``'running_max'``).
     Times are instants; the gap is exact, so 4 h 59 min merges and 5 h splits.
+
+    With ``bucket_days`` the ordered scan runs per ``(by, time bucket)``
+    instead of per ``by`` group, so one group holding a large share of all
+    rows is spread over many tasks; see :func:`_mark_bucketed`.
     """
+    if bucket_days is not None:
+        return _mark_bucketed(df, list(by), start, end, gap_hours, gap_from, order, name,
+                              bucket_days)
     by = list(by)
     order_cols = [F.col(start), F.col(end)] + [F.col(c) for c in (order or [])]
     w = Window.partitionBy(*by).orderBy(*order_cols)
@@ -36,16 +47,72 @@ def mark_episodes(df: DataFrame, by, start: str, end: str, gap_hours: float,
     )
 
 
+def _mark_bucketed(df: DataFrame, by: list, start: str, end: str, gap_hours: float,
+                   gap_from: str, order, name: str, bucket_days: int) -> DataFrame:
+    """``mark_episodes`` with the ordered scan split by time bucket.
+
+    Rows are windowed per ``(by, bucket)``, the bucket being ``start``'s day
+    number divided by ``bucket_days`` (null starts form their own, first,
+    bucket).  Each bucket reports what the next one needs -- the end of its
+    last row (``previous``) or its greatest end (``running_max``), and its
+    count of opened episodes -- and a window over these per-bucket rows,
+    which are far fewer than the rows, carries them across buckets.  The
+    result equals the single scan: same opening rule, same numbering.
+    """
+    order_cols = [F.col(start), F.col(end)] + [F.col(c) for c in (order or [])]
+    bucket = "__bucket"
+    day = F.datediff(F.to_date(F.col(start)), F.lit(dt.date(1970, 1, 1)))
+    rows = df.withColumn(bucket, F.floor(day / F.lit(int(bucket_days))))
+    keys = [*by, bucket]
+    w = Window.partitionBy(*keys).orderBy(*order_cols)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    across = Window.partitionBy(*by).orderBy(bucket)
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    if gap_from == "previous":
+        local, carry = F.lag(F.col(end)).over(w), F.last(F.col(end)).over(whole)
+    elif gap_from == "running_max":
+        local = F.max(F.col(end)).over(w.rowsBetween(Window.unboundedPreceding, -1))
+        carry = F.max(F.col(end)).over(whole)
+    else:
+        raise ValueError(f"unknown gap_from {gap_from!r}")
+    rows = rows.withColumns({
+        "__local": local, "__carry": carry, "__first": F.row_number().over(w) == 1,
+    })
+    carried = rows.groupBy(*keys).agg(F.max("__carry").alias("__carry"))
+    prev = F.lag("__carry").over(across) if gap_from == "previous" \
+        else F.max("__carry").over(earlier)
+    carried = carried.select(*keys, prev.alias("__prev"))
+    rows = join_null_safe(rows.drop("__carry"), carried, keys)
+    if gap_from == "previous":
+        ref = F.when(F.col("__first"), F.col("__prev")).otherwise(F.col("__local"))
+    else:
+        ref = F.greatest(F.col("__local"), F.col("__prev"))
+    threshold = F.lit(int(round(gap_hours * MICROS_PER_HOUR)))
+    opens = (ref.isNull() | (micros_between(ref, F.col(start)) >= threshold)).cast("int")
+    rows = rows.withColumn("__opens", opens).withColumn(
+        "__run", F.sum("__opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    totals = rows.groupBy(*keys).agg(F.sum("__opens").alias("__n"))
+    totals = totals.select(*keys, F.sum("__n").over(earlier).alias("__offset"))
+    rows = join_null_safe(rows, totals, keys)
+    episode = F.when(F.col("__run").isNull() & F.col("__offset").isNull(), F.lit(None)) \
+        .otherwise(F.coalesce(F.col("__offset"), F.lit(0)) + F.coalesce(F.col("__run"), F.lit(0)))
+    return rows.withColumn(name, episode.cast("int")).drop(
+        bucket, "__local", "__first", "__prev", "__opens", "__run", "__offset")
+
+
 def merge_episodes(df: DataFrame, by, start: str, end: str, gap_hours: float,
                    gap_from: str = "previous", out_start: str | None = None,
                    out_end: str | None = None, count_name: str | None = None,
-                   episode_name: str = "episode") -> DataFrame:
+                   episode_name: str = "episode", bucket_days: int | None = None) -> DataFrame:
     """One row per episode: ``by`` keys, episode number, earliest start, latest end.
 
-    One shuffle on ``by``; the window and the aggregate share its partitioning.
+    Unbucketed: one shuffle on ``by``; the window and the aggregate share its
+    partitioning.  The closing aggregate combines partially, so even one very
+    long episode is merged without gathering its rows in one place.
     """
     by = list(by)
-    marked = mark_episodes(df, by, start, end, gap_hours, gap_from, name=episode_name)
+    marked = mark_episodes(df, by, start, end, gap_hours, gap_from, name=episode_name,
+                           bucket_days=bucket_days)
     aggs = [F.min(start).alias(out_start or start), F.max(end).alias(out_end or end)]
     if count_name:
         aggs.append(F.count(F.lit(1)).alias(count_name))

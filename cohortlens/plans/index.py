@@ -127,7 +127,8 @@ def episodes_of(stays: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFram
         local_to_instant(F.col("ADM_OUT"), cfg.local_tz).alias("OUT_I"),
     )
     return merge_episodes(inst, ["CPR"], "IN_I", "OUT_I", cfg.index_gap_hours, "previous",
-                          out_start="EP_IN", out_end="EP_OUT", count_name="stays")
+                          out_start="EP_IN", out_end="EP_OUT", count_name="stays",
+                          bucket_days=cfg.episode_bucket_days)
 
 
 def admission_episodes(spark: SparkSession, data_dir: str,

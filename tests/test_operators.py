@@ -45,6 +45,37 @@ def test_episodes_survive_repartitioning(spark):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
+@pytest.mark.parametrize("gap_from", ["previous", "running_max"])
+def test_bucketed_episodes_equal_single_scan(spark, gap_from):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(600):
+        key = rng.choice(["hot", "hot", "hot", "a", "b", None])
+        s = None if rng.random() < 0.03 else hours(rng.randrange(0, 24 * 120))
+        if s is None:
+            e = hours(rng.randrange(0, 24 * 120))
+        elif rng.random() < 0.03:
+            e = None
+        else:
+            # Reversed, empty, short, threshold-sized and long stays.
+            e = s + dt.timedelta(hours=rng.choice([-8, 0, 1, 3, 4.9, 5, 30, 24 * 9]))
+        rows.append((key, s, e))
+    rows += rows[:20]  # repeated rows
+    df = spark.createDataFrame(rows, "k string, s timestamp_ntz, e timestamp_ntz")
+
+    def run(bucket_days):
+        out = merge_episodes(df, ["k"], "s", "e", 5.0, gap_from, count_name="n",
+                             bucket_days=bucket_days)
+        return sorted(map(tuple, out.collect()), key=repr)
+
+    single = run(None)
+    assert run(1) == single
+    assert run(7) == single
+    assert run(10_000) == single
+
+
 def test_interval_join_bounds_and_nulls(spark):
     events = spark.createDataFrame(
         [("a", dt.date(2020, 1, 1)), ("a", dt.date(2020, 1, 3)), ("b", dt.date(2020, 1, 1)),
