@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.time import MICROS_PER_HOUR, micros_between
-from cohortlens.operators.joins import join_null_safe
 
 
 def mark_episodes(df: DataFrame, by, start: str, end: str, gap_hours: float,
@@ -63,10 +62,13 @@ def _mark_bucketed(df: DataFrame, by: list, start: str, end: str, gap_hours: flo
     bucket = "__bucket"
     day = F.datediff(F.to_date(F.col(start)), F.lit(dt.date(1970, 1, 1)))
     rows = df.withColumn(bucket, F.floor(day / F.lit(int(bucket_days))))
-    keys = [*by, bucket]
-    w = Window.partitionBy(*keys).orderBy(*order_cols)
+    # One struct key per (group, bucket): struct equality treats null fields
+    # as equal, so the joins below are plain equi-joins on it, and the rows
+    # keep the hash partitioning of the first window throughout.
+    rows = rows.withColumn("__key", F.struct(*[F.col(c) for c in by], F.col(bucket)))
+    w = Window.partitionBy("__key").orderBy(*order_cols)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    across = Window.partitionBy(*by).orderBy(bucket)
+    across = Window.partitionBy(*[F.col("__key")[c] for c in by]).orderBy(F.col("__key")[bucket])
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     if gap_from == "previous":
         local, carry = F.lag(F.col(end)).over(w), F.last(F.col(end)).over(whole)
@@ -76,28 +78,32 @@ def _mark_bucketed(df: DataFrame, by: list, start: str, end: str, gap_hours: flo
     else:
         raise ValueError(f"unknown gap_from {gap_from!r}")
     rows = rows.withColumns({
-        "__local": local, "__carry": carry, "__first": F.row_number().over(w) == 1,
+        "__local": local, "__carry": carry, "__rn": F.row_number().over(w),
     })
-    carried = rows.groupBy(*keys).agg(F.max("__carry").alias("__carry"))
+    carried = rows.groupBy("__key").agg(F.max("__carry").alias("__carry"))
     prev = F.lag("__carry").over(across) if gap_from == "previous" \
         else F.max("__carry").over(earlier)
-    carried = carried.select(*keys, prev.alias("__prev"))
-    rows = join_null_safe(rows.drop("__carry"), carried, keys)
+    carried = carried.select("__key", prev.alias("__prev"))
+    rows = rows.drop("__carry").join(carried, "__key")
     if gap_from == "previous":
-        ref = F.when(F.col("__first"), F.col("__prev")).otherwise(F.col("__local"))
+        ref = F.when(F.col("__rn") == 1, F.col("__prev")).otherwise(F.col("__local"))
     else:
         ref = F.greatest(F.col("__local"), F.col("__prev"))
     threshold = F.lit(int(round(gap_hours * MICROS_PER_HOUR)))
     opens = (ref.isNull() | (micros_between(ref, F.col(start)) >= threshold)).cast("int")
+    # Ordered by the first scan's row numbers: the joins may reorder rows
+    # that tie on the order columns, and the running count must follow the
+    # same order as the opening flags.
+    numbered = Window.partitionBy("__key").orderBy("__rn")
     rows = rows.withColumn("__opens", opens).withColumn(
-        "__run", F.sum("__opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    totals = rows.groupBy(*keys).agg(F.sum("__opens").alias("__n"))
-    totals = totals.select(*keys, F.sum("__n").over(earlier).alias("__offset"))
-    rows = join_null_safe(rows, totals, keys)
+        "__run", F.sum("__opens").over(numbered.rowsBetween(Window.unboundedPreceding, 0)))
+    totals = rows.groupBy("__key").agg(F.sum("__opens").alias("__n"))
+    totals = totals.select("__key", F.sum("__n").over(earlier).alias("__offset"))
+    rows = rows.join(totals, "__key")
     episode = F.when(F.col("__run").isNull() & F.col("__offset").isNull(), F.lit(None)) \
         .otherwise(F.coalesce(F.col("__offset"), F.lit(0)) + F.coalesce(F.col("__run"), F.lit(0)))
     return rows.withColumn(name, episode.cast("int")).drop(
-        bucket, "__local", "__first", "__prev", "__opens", "__run", "__offset")
+        "__key", bucket, "__local", "__rn", "__prev", "__opens", "__run", "__offset")
 
 
 def merge_episodes(df: DataFrame, by, start: str, end: str, gap_hours: float,
