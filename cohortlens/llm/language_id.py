@@ -25,12 +25,13 @@ _LETTER = re.compile(r"[^\W\d_]")
 
 @dataclass(frozen=True)
 class Settings:
-    """``sample`` bounds the rows the weights are fitted on; counts use every row."""
+    """``buckets`` is a power of two.  ``sample`` bounds the rows that the weights are
+    fitted on; document frequencies use every row."""
 
     sizes: tuple[int, ...] = (1, 2, 3)
     buckets: int = 1 << 15
-    sample: int = 4000
-    passes: int = 3
+    sample: int = 2000
+    passes: int = 2
     rate: float = 0.5
     l1: float = 0.02
     l2: float = 0.1
@@ -38,19 +39,17 @@ class Settings:
 
 def ngrams(text: str | None, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
     """The hashed n-grams of a lower-cased text and how often each occurs."""
-    points = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
-    counts = np.zeros(settings.buckets, np.int64)
-    key = np.zeros(len(points), np.uint64)
-    for n in range(1, max(settings.sizes) + 1):
-        if len(points) < n:
-            break
-        key = (key[:len(points) - n + 1] + points[n - 1:]) * np.uint64(0x9E3779B97F4A7C15)
+    points = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32)
+    shift = np.uint32(33 - settings.buckets.bit_length())
+    found, key = [], np.zeros(len(points), np.uint32)
+    for n in range(1, min(max(settings.sizes), len(points)) + 1):
+        key = (key[:len(points) - n + 1] ^ points[n - 1:]) * np.uint32(0x9E3779B1)
         if n in settings.sizes:
-            counts += np.bincount((key >> np.uint64(40)).astype(np.int64) % settings.buckets,
-                                  minlength=settings.buckets)
-        key ^= key >> np.uint64(29)
-    found = np.flatnonzero(counts)
-    return found, counts[found]
+            found.append((key >> shift).view(np.int32))
+        key ^= key >> np.uint32(15)
+    counts = np.bincount(np.concatenate(found), minlength=settings.buckets) if found else np.zeros(0, np.int64)
+    at = np.flatnonzero(counts)
+    return at, counts[at]
 
 
 @dataclass(frozen=True)
