@@ -45,10 +45,11 @@ class Similarity:
     large: int = field(init=False)
 
     def __post_init__(self):
-        if not 0 < self.over <= self.under:
-            raise ValueError("the least similarity must be over 0 and at most 1")
+        if not 7 * self.under <= 10 * self.over <= 10 * self.under:
+            # Below this, sets can differ in more elements than they have parts to fill.
+            raise ValueError("the least similarity must be from 0.7 to 1")
         small = 1
-        while self.subsets(small + 1) <= 3 * self.differences(small + 1) + small + 3:
+        while small < 100 and self.subsets(small + 1) <= 3 * self.differences(small + 1) + small + 3:
             small += 1
         limits, parts, needed = [self.least(small + 1)], [], []
         while limits[-1] < 1 << 40:

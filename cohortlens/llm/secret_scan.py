@@ -107,8 +107,8 @@ class Network:
 
 
 def train(windows: np.ndarray, secret: np.ndarray, recall: float = 0.98, filters: int = 16,
-          passes: int = 12) -> Network:
-    """Trains on labelled windows; every fourth sets calibration and threshold.
+          steps: int = 600) -> Network:
+    """Trains on labelled windows; a fourth of them sets calibration and threshold.
 
     Without both secrets and others to learn from, the threshold lies above
     every score, so that nothing is found.
@@ -117,14 +117,14 @@ def train(windows: np.ndarray, secret: np.ndarray, recall: float = 0.98, filters
     net = Network(rng.normal(0, 0.1, (_INPUTS * Network.size, filters)).astype(np.float32),
                   np.zeros(filters, np.float32), np.append(rng.normal(0, 0.1, filters), 0).astype(np.float32),
                   threshold=2.0)
-    apart = np.arange(len(secret)) % 4 == 0
+    apart = rng.random(len(secret)) < 0.25
     if any(len(np.unique(secret[part])) < 2 for part in (apart, ~apart)):
         return net
     x, y = windows[~apart], secret[~apart].astype(np.float32)
     balance = np.where(y > 0, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
     values = [net.filters, net.bias, net.out]
     means, squares, step = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0
-    for _ in range(passes):
+    while step < steps:
         for rows in np.array_split(rng.permutation(len(x)), max(1, len(x) // 64)):
             flat, hidden = net._hidden(x[rows])
             top, peak = hidden.argmax(1), hidden.max(1)
