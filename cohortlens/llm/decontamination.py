@@ -13,9 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.tables import sent_if_small
+
 UNITS = ("mm", "cm", "m", "km", "g", "kg", "mg", "l", "ml", "s", "min", "h", "hours", "minutes", "seconds",
          "days", "weeks", "months", "years", "miles", "feet", "inches", "pounds", "dollars", "euros", "percent")
-_BROADCAST_WINDOWS = 1_000_000
 
 
 def plain(text: Column) -> Column:
@@ -63,9 +64,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, share:
         .filter((F.col("at") + window <= F.size("words")) & (literal * 2 >= window)) \
         .select("item_id", "window", _pattern(F.slice("words", F.col("at") + 1, window)).alias("pattern")).distinct()
     sizes = asked.groupBy("item_id").agg(F.count_distinct("window").alias("windows"))
-    keys = asked.select("window").distinct()
-    if keys.count() <= _BROADCAST_WINDOWS:
-        keys = F.broadcast(keys)
+    keys = sent_if_small(asked.select("window").distinct())
     docs = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), "text")
     found = docs.select("doc_id", "text_hash", F.posexplode(
         _windows(template(plain(F.col("text"))), window)).alias("at", "window")) \

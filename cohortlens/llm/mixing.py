@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlens.llm.tables import sent_if_small
 from cohortlens.sources.storage import checkpoint_root
 
 _BITS = 40
@@ -97,7 +98,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), repeat: int = 3,
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                              weights, repeat).checkpoint()
     total = targets.agg(F.sum("source_size")).first()[0] or 0
-    known = sized.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source"))) \
+    known = sized.alias("d").join(sent_if_small(targets).alias("t"), F.col("d.source").eqNullSafe(F.col("t.source"))) \
         .select("doc_id", "d.source", "size", "number", "source_size", "target",
                 F.xxhash64(F.lit(seed), "doc_id").alias("shuffle")) \
         .withColumn("part", F.shiftrightunsigned("shuffle", 54))
@@ -110,7 +111,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), repeat: int = 3,
     # The first r blocks of a source have q + 1 words, the others q.
     block = lambda x: F.expr(f"CASE WHEN {x} < r * (q + 1) THEN {x} div (q + 1) "
                              f"ELSE r + ({x} - r * (q + 1)) div greatest(q, 1) END")
-    pieces = placed.filter("size > 0").join(cut, "number") \
+    pieces = placed.filter("size > 0").join(sent_if_small(cut), "number") \
         .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(repeat - 1)))) \
         .withColumn("from", F.col("place") + F.col("turn") * F.col("source_size")) \
         .withColumn("to", F.least(F.col("from") + F.col("size"), "words")).filter("from < to") \

@@ -12,12 +12,14 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.tables import sent_if_small
 from cohortlens.sources.storage import checkpoint_root
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -46,6 +48,11 @@ class Node:
     silent: bool = False
     parts: list = field(default_factory=list)
 
+    @cached_property
+    def content(self) -> int:
+        """Equal for nodes of one task that hold the same texts and elements."""
+        return hash(tuple(p if isinstance(p, str) else (p.tag, p.content) for p in self.parts if p))
+
     @property
     def children(self) -> list[Node]:
         return [p for p in self.parts if isinstance(p, Node)]
@@ -156,14 +163,14 @@ def _size(a, b) -> int:
 
 
 def _outer(node: Node) -> list[Node]:
-    """Children that the wrapper follows: not silent, and not the paragraphs of running text."""
-    return [c for c in node.children if not c.silent and (c.children or c.tag not in ("p", "li", "td", "th"))]
+    """The children that the wrapper follows: not silent ones, and nothing inside an article."""
+    return [] if node.tag in _MAIN else [c for c in node.children if not c.silent]
 
 
 def align(slot: Slot, node: Node, count: bool = True) -> Iterator[tuple[Slot, Node]]:
     """Pairs of slots and page nodes; with ``count`` the wrapper learns from the page."""
     if count:
-        slot.texts[hash("\n".join(blocks(node)))] += 1
+        slot.texts[node.content] += 1
     yield slot, node
     kids = _outer(node)
     pairs = dict((j, i) for i, j in match(slot.children, kids))
@@ -194,27 +201,20 @@ def induce(pages: list[Node]) -> Slot:
 
 
 def main_text(page: Node, wrapper: Slot) -> str:
-    """The page's article, or its varying part if none is marked.
+    """The text of the page's nodes in the wrapper's article slots, or else in all varying slots.
 
     Text that at least three pages have in the same slot, and most of those that
     have the slot, is template; it is left out unless all of the page is.
     """
-    marked = [n for n in _walk(page) if n.tag in _MAIN]
-    if marked:
-        inside = {id(c) for n in marked for c in _walk(n) if c is not n}
-        return "\n".join(t for n in marked if id(n) not in inside for t in blocks(n))
-    same = frozenset(id(node) for slot, node in align(wrapper, page, False)
-                     if (n := slot.texts[hash("\n".join(blocks(node)))]) >= 3 and 2 * n > slot.texts.total())
+    pairs = list(align(wrapper, page, False))
+    articles = [node for slot, node in pairs if slot.tag in _MAIN]
+    if articles:
+        return "\n".join(text for node in articles for text in blocks(node))
+    same = frozenset(id(node) for slot, node in pairs
+                     if (n := slot.texts[node.content]) >= 3 and 2 * n > slot.texts.total())
     return "\n".join(blocks(page, same)) or "\n".join(blocks(page))
 
 
-def _walk(node: Node) -> Iterator[Node]:
-    if not node.silent:
-        yield node
-        for child in node.children:
-            yield from _walk(child)
-
-
 def extract(pages: DataFrame, together: int = 64) -> DataFrame:
     """Adds ``main_text`` to ``pages`` (``page_id``, ``url``, ``html``).
 
@@ -233,8 +233,8 @@ def extract(pages: DataFrame, together: int = 64) -> DataFrame:
         return pa.table({"page_id": group.column("page_id"), "url": group.column("url"),
                          "main_text": pa.array([main_text(t, wrapper) for t in trees], pa.string())})
 
-    return pages.withColumn("host", host).join(sizes, "host") \
-        .withColumn("part", F.pmod(F.xxhash64("page_id", "url"), "groups")) \
+    return pages.withColumn("host", host).join(sent_if_small(sizes), "host") \
+        .withColumn("part", F.pmod(F.xxhash64("page_id", "url"), "groups")).repartition("host", "part") \
         .groupBy("host", "part").applyInArrow(run, schema)
 
 
