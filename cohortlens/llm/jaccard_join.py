@@ -225,11 +225,14 @@ def _roots(linked: np.ndarray) -> np.ndarray:
 
 
 def _compare(group: pa.Table, like: Similarity) -> pa.Table:
-    """Links within a block of a cluster, or between two of its blocks."""
-    known: dict[int, tuple[int, int, np.ndarray]] = {}
-    keys, copies, block = (group.column(c).to_pylist() for c in ("set", "copies", "block"))
+    """Links within a block of a cluster, or between two of its blocks.
+
+    A pair counts in the size class of its smaller set only.
+    """
+    known: dict[int, tuple[int, int, np.ndarray, int]] = {}
+    keys, copies, block, size_class = (group.column(c).to_pylist() for c in ("set", "copies", "block", "own"))
     for i, own in distinct_shingles(group.column("text"), like):
-        known.setdefault(keys[i], (block[i], copies[i], own))
+        known.setdefault(keys[i], (block[i], copies[i], own, size_class[i]))
     first, second = group.column("first")[0].as_py(), group.column("second")[0].as_py()
     a = [k for k, v in known.items() if v[0] == first]
     b = a if first == second else [k for k, v in known.items() if v[0] == second]
@@ -237,6 +240,8 @@ def _compare(group: pa.Table, like: Similarity) -> pa.Table:
         return pa.table({"set": pa.array([], "int64"), "root": pa.array([], "int64"),
                          "links": pa.array([], "int64")})
     linked = _links([known[k][2] for k in a], [known[k][2] for k in b], like)
+    of_a, of_b = (np.array([known[k][3] for k in side]) for side in (a, b))
+    linked &= np.minimum(of_a[:, None], of_b) == group.column("tag")[0].as_py()
     number = lambda of: np.array([known[k][1] for k in of], np.int64)
     if a is b:
         np.fill_diagonal(linked, False)
@@ -250,7 +255,7 @@ def _compare(group: pa.Table, like: Similarity) -> pa.Table:
 
 
 def similar_documents(docs: DataFrame, like: Similarity = Similarity(),
-                      block: int = 600_000) -> DataFrame:
+                      block: int = 400_000) -> DataFrame:
     """Links documents (``doc_id``, ``text``) whose shingle sets are similar.
 
     Returns one row per document: ``doc_id``, ``text_hash`` (xxhash64 of the
@@ -281,18 +286,27 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity(),
     chosen = clusters.withColumnRenamed("node", "set").join(
         sets.filter("set is not null").groupBy("set").agg(
             one.alias("one"), F.count("*").alias("copies"), F.first("n_shingles").alias("size")), "set")
-    weight = F.sum(F.col("size") + 300)
-    blocks = chosen.groupBy("root").agg(F.ceil(weight / block).cast("int").alias("blocks"))
-    dealt = chosen.join(blocks, "root").withColumn("block", F.pmod("set", "blocks").cast("int"))
+    # Only sets of the same size class or neighbouring ones can be similar.
+    limits = F.lit(list(like.limits))
+    own = F.size(F.filter(limits, lambda x: x <= F.col("size"))) - 1
+    least = F.ceil(F.col("size") * like.over / like.under)
+    below = (F.col("own") >= 0) & (least <= F.get(limits, F.col("own")))
+    classed = chosen.withColumn("own", own).withColumn("tag", F.explode(
+        F.when(below, F.array("own", F.col("own") - 1)).otherwise(F.array("own"))))
+    blocks = classed.groupBy("root", "tag").agg(
+        F.ceil(F.sum(F.col("size") + 300) / block).cast("int").alias("blocks"))
+    dealt = classed.join(blocks, ["root", "tag"]).withColumn("block", F.pmod("set", "blocks").cast("int"))
     with_text = docs.withColumn("text_hash", F.xxhash64("text")).alias("d").join(
         dealt.alias("c"), (F.col("d.text_hash") == F.col("c.one.text_hash"))
         & F.col("d.doc_id").eqNullSafe(F.col("c.one.doc_id")))
     pairs = with_text.select(
-        "root", "set", "copies", "block", "text",
+        "root", "tag", "own", "set", "copies", "block", "text",
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")) \
-        .select("root", F.least("block", "other").alias("first"),
-                F.greatest("block", "other").alias("second"), "set", "copies", "block", "text")
-    links = pairs.groupBy("root", "first", "second").applyInArrow(
+        .select("root", "tag", F.least("block", "other").alias("first"),
+                F.greatest("block", "other").alias("second"), "own", "set", "copies", "block", "text")
+    group = ["root", "tag", "first", "second"]
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = pairs.repartition(tasks, *group).groupBy(*group).applyInArrow(
         lambda g: _compare(g, like), "set long, root long, links long").checkpoint()
 
     joined = components(links.filter("set <> root").select(F.col("set").alias("a"), F.col("root").alias("b")))
