@@ -35,10 +35,14 @@ def report_table(summary: DataFrame, group: str, names: Sequence[str],
                  levels: Sequence[str], digits: int = 3) -> DataFrame:
     """Transpose a summary: one row per statistic, one column per group level.
 
-    Values are rounded half to even.  Levels without rows give nulls.  The rows
-    come sorted in the order of ``names``.
+    Values are rounded half to even.  Levels without rows give nulls, and an
+    empty summary gives a row of nulls per statistic.  The rows come sorted in
+    the order of ``names``.
     """
-    long = summary.unpivot([group], list(names), "name", "value")
+    every = summary.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias(group), F.explode(F.lit(list(names))).alias("name"),
+        F.lit(None).cast("double").alias("value"))
+    long = summary.unpivot([group], list(names), "name", "value").unionByName(every)
     order = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("name"))
     wide = (
         long.withColumn("__ord", order)

@@ -92,7 +92,7 @@ def chi_squared(cells: DataFrame, row: str, col: str, n: str = "n",
     summary = t.agg(
         F.count_distinct(F.col(row)).alias("__nr"),
         F.count_distinct(F.col(col)).alias("__nc"),
-        F.sum(F.col(n)).cast("long").alias("n"),
+        F.coalesce(F.sum(F.col(n)), F.lit(0)).cast("long").alias("n"),
         F.sum(F.pow(o - F.col("__E"), 2) / F.col("__E")).alias("__plain"),
         F.sum(F.pow(corrected, 2) / F.col("__E")).alias("__yates"),
     )

@@ -136,7 +136,7 @@ def validation_rules(cfg: StudyConfig = DEFAULT_CONFIG) -> dict[str, dict[str, C
         },
         "devices": {
             "null_date": F.col("DEV_DATE").isNull(),
-            "untrimmed_code": F.coalesce(F.col("SKS") != F.trim(F.col("SKS")), F.lit(False)),
+            "untrimmed_code": F.coalesce(F.col("SKS").rlike(r"^\s|\s\z"), F.lit(False)),
         },
         "medication": {
             "null_pid": F.col("PID").isNull(),

@@ -29,7 +29,7 @@ from cohortlens.plans import audit, cohort
 from cohortlens.plans.study import Study
 from cohortlens.sources.registry import Registry, read_extract
 from cohortlens.sources.schemas import SOURCE_ORDER
-from cohortlens.sources.storage import HadoopFS, checkpoint_root
+from cohortlens.sources.storage import HadoopFS, lasting_root
 from cohortlens.sources.tsv import spread_arrays, tsv_writer_options
 
 
@@ -85,7 +85,7 @@ def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CON
     Returns the run folder and, per reported output, its table path and
     format (``parquet`` or ``tsv``).
     """
-    out = out_dir or f"{checkpoint_root(spark)}/cohortlens/study_full_run/{_run_key(data_dir, cfg)}"
+    out = out_dir or f"{lasting_root(spark)}/cohortlens/study_full_run/{_run_key(data_dir, cfg)}"
     run = RunFolder(spark, out)
     raw = {name: f"{data_dir.rstrip('/')}/{name}.parquet" for name in SOURCE_ORDER}
     paths: dict[str, str] = {}

@@ -22,17 +22,18 @@ def read_extract(spark: SparkSession, name: str, path: str, fmt: str = "parquet"
     """Read one extract under its declared schema; never infer types.
 
     ``fmt`` is ``parquet`` or ``csv``.  A CSV extract has a header, ``NA`` for
-    null, and may hold quoted multi-line free text.
+    null, and may hold quoted multi-line free text.  Columns are named by
+    position.  An unquoted empty field is null too.
     """
     schema = EXTRACTS[name]
     if fmt == "parquet":
         df = spark.read.schema(schema).parquet(path)
     elif fmt == "csv":
-        df = spark.read.csv(
+        df = spark.read.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(
             path, schema=schema, header=True, encoding=CSV_ENCODINGS[name],
             nullValue="NA", escape='"', multiLine=True,
             ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-            timestampNTZFormat="yyyy-MM-dd HH:mm:ss", dateFormat="yyyy-MM-dd",
+            dateFormat="yyyy-MM-dd",
             mode="PERMISSIVE",
         )
     else:

@@ -31,6 +31,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The configured checkpoint folder itself, which later applications find again.
+
+    Spark gives each application a subfolder of its own for checkpoints.
+    """
+    own = checkpoint_root(spark)
+    return (spark.conf.get("spark.checkpoint.dir", None) or own).rstrip("/")
+
+
 def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of ``job`` under the checkpoint root.
 
@@ -103,15 +112,12 @@ def write_atomically(df: DataFrame, path: str, fmt: str = "parquet", **options)
     """Write ``df`` so that ``path`` is either absent or complete.
 
     The data goes to a sibling folder first and is renamed into place after
-    the job commits; an interrupted write leaves only the sibling behind.
-    An existing complete ``path`` is left untouched and returned as is.
+    the job commits; an interrupted write leaves only the sibling behind.  An
+    existing ``path`` is left untouched, and the data stays in the sibling.
+    Returns the folder that holds this call's data.
     """
     spark = df.sparkSession
     fs = HadoopFS(spark)
-    if fs.exists(f"{path}/_SUCCESS"):
-        return path
     staging = f"{path}.staging-{uuid.uuid4().hex}"
     df.write.format(fmt).options(**options).mode("errorifexists").save(staging)
-    if not fs.exists(path):
-        fs.rename(staging, path)
-    return path
+    return path if not fs.exists(path) and fs.rename(staging, path) else staging
