@@ -31,9 +31,12 @@ class StudyConfig:
     # many days, so one patient key holding very many stays is split.
     episode_bucket_days: int | None = 31
 
-    # Stays shorter than this many days are matched to device dates day by
-    # day; longer ones by a range comparison (same result, different plan).
-    stay_bin_days: int = 366
+    # Stays are matched to device dates within time buckets of this many days.
+    stay_bucket_days: int = 7
+
+    # Which device procedure of a patient counts: the one on the day with the
+    # fewest matching stays, or the first within a stay.
+    device_choice: str = "fewest_stays"  # or "first_implant"
 
     # A device admission up to this many days after index discharge is Late.
     late_days: float = 30.0

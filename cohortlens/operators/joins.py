@@ -8,6 +8,7 @@ sort-merge join; range conditions are residual filters on the matched pairs.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -73,40 +74,29 @@ def anti_join(left: DataFrame, right: DataFrame, keys) -> DataFrame:
 
 
 def interval_join(events: DataFrame, spans: DataFrame, keys, at: str, start: str,
-                  end: str, how: str = "inner", bin_days: int | None = None) -> DataFrame:
+                  end: str, bucket_days: int = 7) -> DataFrame:
     """Pair each event with every span of the same entity that contains it.
 
-    ``at`` (on ``events``) must lie in ``[start, end]`` (on ``spans``), closed
-    at both ends; a null bound or a reversed span matches nothing.
+    ``at`` (a date on ``events``) must lie in ``[start, end]`` (dates on
+    ``spans``), closed at both ends; a null bound or a reversed span matches
+    nothing.
 
-    With ``bin_days`` (dates only, inner join) a span shorter than that many
-    days is spread over the days it covers and matched on ``(keys, day)``, so
-    the join stays an equi-join on a key that splits even a very large entity
-    (one patient, or the null key, holding many events and many spans) by day
-    instead of comparing all of its events with all of its spans.  Only spans
-    of entities that have events are spread.  Longer spans, which are rare,
-    take the range comparison, so the result is the same either way.
+    A span enters each time bucket of ``bucket_days`` days that it touches, an
+    event its own bucket, and both are joined on ``(keys, bucket)``.  So even a
+    very large entity (one patient, or the null key, holding many events and
+    many spans) is split by time.  A span is spread only over the time in which
+    its entity has events, which also bounds spans with a far-off end.
     """
-    def between(e, s):
-        return e[at].between(s[start], s[end])
-
-    if bin_days is None or how != "inner":
-        return join_null_safe(events, spans, keys, how, residual=between)
     keys = list(keys)
-    spans = semi_join(spans, events.select(*keys), keys)
-    length = F.datediff(F.col(end), F.col(start))
-    short = spans.filter(length.between(0, bin_days - 1)).withColumn(
-        "__day", F.explode(F.sequence(F.col(start), F.col(end))))
-    by_day = join_null_safe(events, short, keys, residual=lambda e, s: e[at] == s["__day"])
-    long = join_null_safe(events, spans.filter(length >= bin_days), keys, residual=between)
-    return by_day.drop("__day").unionByName(long)
-
-
-def exclude_prior(cohort: DataFrame, events: DataFrame, keys, at: str, anchor: str,
-                  how: str = "left_anti") -> DataFrame:
-    """Washout: drop (or, with ``left_semi``, keep) cohort rows that have an
-    event strictly before their anchor."""
-    return join_null_safe(
-        cohort, events.select(*keys, at), keys, how,
-        residual=lambda c, e: e[at] < c[anchor],
-    )
+
+    def bucket(day: Column) -> Column:
+        return F.floor(F.datediff(day, F.lit(dt.date(1970, 1, 1))) / F.lit(bucket_days))
+
+    reach = events.groupBy(*keys).agg(F.min(at).alias("__from"), F.max(at).alias("__to"))
+    first, last = F.greatest(start, "__from"), F.least(end, "__to")
+    dealt = join_null_safe(spans.filter(F.col(start) <= F.col(end)), reach, keys) \
+        .filter(first <= last) \
+        .withColumn("__bucket", F.explode(F.sequence(bucket(first), bucket(last)))) \
+        .drop("__from", "__to")
+    return join_null_safe(events.withColumn("__bucket", bucket(F.col(at))), dealt, [*keys, "__bucket"],
+                          residual=lambda e, s: e[at].between(s[start], s[end])).drop("__bucket")

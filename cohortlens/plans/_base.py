@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import OrderedDict
-
 from pyspark.sql import SparkSession
 
 from cohortlens.config import DEFAULT_CONFIG, StudyConfig
@@ -11,9 +9,8 @@ from cohortlens.plans.study import Study
 from cohortlens.sources.registry import EXTRACTS, load_registry
 from cohortlens.sources.storage import HadoopFS
 
-# Studies kept per session, data folder, configuration and extract versions.
-_STUDIES: OrderedDict[tuple, Study] = OrderedDict()
-_KEEP = 8
+# The extract versions and study of each application, data folder and configuration.
+_STUDIES: dict[tuple, tuple[tuple, Study]] = {}
 
 
 def open_study(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> Study:
@@ -29,13 +26,7 @@ def open_study(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CO
     data_dir = data_dir.rstrip("/")
     fs = HadoopFS(spark)
     stamp = tuple(fs.mtime(f"{data_dir}/{name}.parquet") for name in EXTRACTS)
-    key = (spark.sparkContext.applicationId, data_dir, cfg, stamp)
-    study = _STUDIES.get(key)
-    if study is None:
-        study = Study(load_registry(spark, data_dir), cfg)
-        _STUDIES[key] = study
-        while len(_STUDIES) > _KEEP:
-            _STUDIES.popitem(last=False)
-    else:
-        _STUDIES.move_to_end(key)
-    return study
+    key = (spark.sparkContext.applicationId, data_dir, cfg)
+    if key not in _STUDIES or _STUDIES[key][0] != stamp:
+        _STUDIES[key] = stamp, Study(load_registry(spark, data_dir), cfg)
+    return _STUDIES[key][1]

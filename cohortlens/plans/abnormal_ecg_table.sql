@@ -117,7 +117,7 @@ cohort AS (
   FROM kept k LEFT JOIN demo d ON k.PID IS NOT DISTINCT FROM d.PID
 ),
 usable AS (
-  SELECT ECG_ID FROM ecg WHERE ECG_ID IS NOT NULL GROUP BY ECG_ID
+  SELECT ECG_ID FROM ecg WHERE ECG_ID IS NOT NULL AND PID IN (SELECT PID FROM cohort) GROUP BY ECG_ID
   HAVING count(DISTINCT CASE WHEN ECG_NPU IN (16985, 21094, 21095, 21096, 21097, 21098, 21099, 21100, 21101, 21102, 21103, 21104, 21105, 21106, 21107, 21108, 21343) THEN ECG_NPU END) >= 12
 ),
 cand AS (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, StudyConfig
 from cohortlens.functions.numeric import count_distinct_with_null
-from cohortlens.functions.time import days_between
+from cohortlens.functions.time import days_between, wall_date
 from cohortlens.operators.joins import anti_join, join_null_safe, semi_join
 from cohortlens.plans._base import open_study
 
@@ -40,13 +40,15 @@ def paced_ecg_patients_before_index(spark: SparkSession, data_dir: str,
                                     cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Index patients with a paced ECG dated before their index date."""
     s = open_study(spark, data_dir, cfg)
-    per = s.prior_paced_pids.groupBy("PID").agg(
+    # A paced ECG before any index date of its patient is before the last one.
+    index = s.index_episodes.groupBy("PID").agg(
+        F.min("TAVI_YMD").alias("TAVI_YMD"), F.max("TAVI_YMD").alias("last_index"))
+    before = join_null_safe(s.paced, index, ["PID"],
+                            residual=lambda p, i: wall_date(p["ECG_YMDHMS"]) < i["last_index"])
+    return before.groupBy("PID", "TAVI_YMD").agg(
         F.min("ECG_YMDHMS").alias("first_paced"),
         F.count_distinct("ECG_ID").alias("paced_ecgs"),
     )
-    first_index = s.index_episodes.groupBy("PID").agg(F.min("TAVI_YMD").alias("TAVI_YMD"))
-    return join_null_safe(per, first_index, ["PID"]).select(
-        "PID", "TAVI_YMD", "first_paced", "paced_ecgs")
 
 
 def pacing_incidence_by_year(spark: SparkSession, data_dir: str,

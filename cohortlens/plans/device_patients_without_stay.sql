@@ -16,6 +16,7 @@ pairs AS (
     ON b.PID IS NOT DISTINCT FROM s.PID AND b.CPR IS NOT DISTINCT FROM s.CPR
   WHERE b.DEV_DATE BETWEEN CAST(timezone('UTC', s.IN_I) AS DATE)
                        AND CAST(timezone('UTC', s.OUT_I) AS DATE)
+    AND s.OUT_I >= s.IN_I
 )
 SELECT CPR, min(PID) AS PID,
        count(DISTINCT DEV_DATE) + max(CASE WHEN DEV_DATE IS NULL THEN 1 ELSE 0 END) AS device_days,

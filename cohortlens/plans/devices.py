@@ -22,8 +22,11 @@ def device_day_code_lists(spark: SparkSession, data_dir: str,
 
 def device_stay_matches(spark: SparkSession, data_dir: str,
                         cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every (device day, stay) pair whose stay dates contain the device date."""
-    p = open_study(spark, data_dir, cfg).device_pairs
+    """Every (device day, stay) pair whose stay dates contain the device date.
+
+    A stay that ends before it starts matches nothing.
+    """
+    p = open_study(spark, data_dir, cfg).valid_device_pairs
     return p.select("PID", "CPR", "DEV_DATE",
                     as_timestamp(F.col("IN_I")).alias("ADM_IN"),
                     as_timestamp(F.col("OUT_I")).alias("ADM_OUT"),
@@ -48,7 +51,7 @@ def device_patients_without_stay(spark: SparkSession, data_dir: str,
                                  cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Device patients none of whose kept device days falls in a stay."""
     s = open_study(spark, data_dir, cfg)
-    missing = anti_join(s.device_bundles, s.device_pairs.select("CPR"), ["CPR"])
+    missing = anti_join(s.device_bundles, s.valid_device_pairs.select("CPR"), ["CPR"])
     return missing.groupBy("CPR").agg(
         F.min("PID").alias("PID"),
         count_distinct_with_null(F.col("DEV_DATE")).alias("device_days"),

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, StudyConfig
-from cohortlens.functions.numeric import is_integer_text, is_number_text
+from cohortlens.functions.numeric import is_integer_text, is_number_text, text_to_double
 from cohortlens.functions.text import any_flag, mentions_block_any_case
+from cohortlens.operators.joins import join_null_safe, semi_join
 from cohortlens.plans._base import open_study
 from cohortlens.plans.devices import numbered
+from cohortlens.plans.study import Study
 
 
 def ecg_conduction_text_flags(spark: SparkSession, data_dir: str,
@@ -125,12 +127,8 @@ def ecg_measure_quantiles(spark: SparkSession, data_dir: str,
         F.col("__q")[0].alias("q25"), F.col("__q")[1].alias("q50"), F.col("__q")[2].alias("q75"))
 
 
-def conduction_flag_transitions(spark: SparkSession, data_dir: str,
-                                cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Block flags on the last usable ECG before and the first after the index date."""
-    from cohortlens.operators.joins import join_null_safe, semi_join
-
-    s = open_study(spark, data_dir, cfg)
+def ecgs_around_index(s: Study) -> DataFrame:
+    """Index patients with their last usable ECG before and first one after the index date."""
     idx = s.index_patients
     e = semi_join(s.reg.ecg.filter(F.col("ECG_ID").isNotNull()), idx.select("PID"), ["PID"])
     e = semi_join(e, s.usable_ecgs, ["ECG_ID"])
@@ -146,10 +144,42 @@ def conduction_flag_transitions(spark: SparkSession, data_dir: str,
         .groupBy("CPR").agg(F.min("ECG_ID").alias("pre_ECG_ID"))
     post_id = post.groupBy("CPR").agg(
         F.min(F.struct("ECG_YMDHMS", "ECG_ID"))["ECG_ID"].alias("post_ECG_ID"))
+    return join_null_safe(join_null_safe(idx, pre_id, ["CPR"], "left"), post_id, ["CPR"], "left")
+
+
+def conduction_change_after_index(spark: SparkSession, data_dir: str,
+                                  cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """PR and QRS on the ECGs around the index date and their change, to see new conduction delay.
+
+    A value that is not a number, or is absent, is null, and so is its change.
+    """
+    s = open_study(spark, data_dir, cfg)
+    out = ecgs_around_index(s)
+    chosen = out.select("PID", F.explode(F.array("pre_ECG_ID", "post_ECG_ID")).alias("ECG_ID")) \
+        .filter("ECG_ID is not null")
+    measured = {"PR": cfg.npu_pr, "QRS": cfg.npu_qrs}
+    values = join_null_safe(s.reg.ecg.filter(F.col("ECG_NPU").isin(*measured.values())), chosen,
+                            ["PID", "ECG_ID"], "left_semi").groupBy("PID", "ECG_ID").agg(*[
+                                text_to_double(F.max(F.when(F.col("ECG_NPU") == code, F.col("ECG_TEXT")))).alias(name)
+                                for name, code in measured.items()])
+    for when in ("pre", "post"):
+        v = values.select(F.col("PID").alias("__pid"), F.col("ECG_ID").alias("__id"),
+                          *[F.col(name).alias(f"{name}_{when}") for name in measured])
+        out = out.join(v, (out[f"{when}_ECG_ID"] == v["__id"]) & out["PID"].eqNullSafe(v["__pid"]), "left") \
+            .drop("__pid", "__id")
+    columns = [c for name in measured for c in (
+        F.col(f"{name}_pre"), F.col(f"{name}_post"),
+        (F.col(f"{name}_post") - F.col(f"{name}_pre")).alias(f"{name}_change"))]
+    return out.select("PID", "CPR", "TAVI_YMD", "pre_ECG_ID", "post_ECG_ID", *columns)
+
+
+def conduction_flag_transitions(spark: SparkSession, data_dir: str,
+                                cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Block flags on the last usable ECG before and the first after the index date."""
+    s = open_study(spark, data_dir, cfg)
+    out = ecgs_around_index(s)
     # Flags are keyed by (PID, ECG_ID); the chosen ECGs belong to the row's PID.
     flags = s.text_flags.select("PID", "ECG_ID", "LBBB", "RBBB")
-    out = join_null_safe(idx, pre_id, ["CPR"], "left")
-    out = join_null_safe(out, post_id, ["CPR"], "left")
 
     def flag_cols(suffix: str) -> DataFrame:
         return flags.select(F.col("PID").alias(f"__pid{suffix}"), F.col("ECG_ID").alias(f"__id{suffix}"),
@@ -177,5 +207,5 @@ __all__ = [
     "ecg_conduction_text_flags", "paced_ecg_detection", "ecg_component_completeness",
     "ecg_wide_measurements", "ecg_component_dictionary", "unmatched_conduction_texts",
     "heart_rate_unit_profile", "ecg_monthly_volume", "top_ecg_patients",
-    "ecg_measure_quantiles", "conduction_flag_transitions",
+    "ecg_measure_quantiles", "conduction_flag_transitions", "conduction_change_after_index",
 ]

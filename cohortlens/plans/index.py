@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, StudyConfig
 from cohortlens.functions.time import (
-    as_timestamp, calendar_years, days_between, local_to_instant,
+    as_timestamp, calendar_years, days_between, hours_between, local_to_instant,
 )
-from cohortlens.operators.episodes import merge_episodes
+from cohortlens.operators.episodes import mark_episodes, merge_episodes
 from cohortlens.operators.joins import anti_join, join_null_safe
 from cohortlens.plans._base import open_study
 
@@ -113,6 +113,30 @@ def index_length_of_stay(spark: SparkSession, data_dir: str,
              "min_los", "max_los")
 
 
+def index_episode_transfers(spark: SparkSession, data_dir: str,
+                            cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Ward stays merged into each index episode, its wards and the longest gap bridged.
+
+    Shows how the rule that joins transfers works out.  ``longest_gap`` is in
+    hours, negative if all stays overlap and null for a single stay.
+    """
+    s = open_study(spark, data_dir, cfg)
+    by = ["PID", "CPR", "TAVI_YMD"]
+    stays = mark_episodes(s.index_stays(s.index_patients, s.stays), by, "IN_I", "OUT_I",
+                          cfg.index_gap_hours, cfg.gap_from)
+    episode = Window.partitionBy(*by, "episode")
+    before = F.lag("OUT_I").over(episode.orderBy("IN_I", "OUT_I"))
+    return stays.withColumns({
+        "gap": hours_between(before, F.col("IN_I")),
+        "TAVI_IN": as_timestamp(F.min("IN_I").over(episode)),
+        "TAVI_OUT": as_timestamp(F.max("OUT_I").over(episode)),
+    }).groupBy("PID", "CPR", "TAVI_IN", "TAVI_YMD", "TAVI_OUT").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.count_distinct(F.lower(F.trim("ADM_WARD"))).alias("wards"),
+        F.max("gap").alias("longest_gap"),
+    )
+
+
 def episodes_of(stays: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Episodes per CPR from distinct stays, with internal instants.
 
@@ -144,5 +168,5 @@ __all__ = [
     "admission_episodes", "episodes_of",
     "tavi_index_patients", "tavi_index_episodes", "tavi_index_episodes_local_dates",
     "tavi_index_episodes_running_max", "index_patients_without_stay", "index_patient_age",
-    "readmission_within_30_days", "index_length_of_stay",
+    "readmission_within_30_days", "index_length_of_stay", "index_episode_transfers",
 ]

@@ -21,7 +21,7 @@ def medication_lookback_orders(spark: SparkSession, data_dir: str,
     """Study-family orders of each index patient in the year before the index date."""
     s = open_study(spark, data_dir, cfg)
     anchors = s.index_patients.select("PID", "CPR", "TAVI_YMD")
-    orders = s.cv_orders.select("PID", "ORD_DATE", "ATC_CODE")
+    orders = s.cv_orders.select("PID", s.order_instant().alias("ORD_I"), "ATC_CODE")
     hits = s.lookback(anchors, orders)
     return hits.select(
         "PID", "CPR", "TAVI_YMD",
@@ -43,6 +43,17 @@ def prior_medication_exposure(spark: SparkSession, data_dir: str,
     return s.exposure(s.exposure_levels())
 
 
+def exposure_by_group_and_year(spark: SparkSession, data_dir: str,
+                               cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Prior exposure of the cohort rows by pacing group and index year, to see changes in treatment."""
+    rows = open_study(spark, data_dir, cfg).baseline_rows
+    classes = {"bb": "BB", "dig": "Digoxin", "am": "Amiodarone"}
+    sums = rows.groupBy("GROUP", "year").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(label).alias(name) for name, label in classes.items()])
+    return sums.select("GROUP", "year", "n", *[
+        c for name in classes for c in (F.col(name), (F.col(name) / F.col("n")).alias(f"frac_{name}"))])
+
+
 def medication_class_counts_by_year(spark: SparkSession, data_dir: str,
                                     cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Orders and patients per ATC therapeutic subgroup and calendar year."""
@@ -58,5 +69,5 @@ def medication_class_counts_by_year(spark: SparkSession, data_dir: str,
 
 __all__ = [
     "cardiovascular_medication_orders", "medication_lookback_orders",
-    "prior_medication_exposure", "medication_class_counts_by_year",
+    "prior_medication_exposure", "medication_class_counts_by_year", "exposure_by_group_and_year",
 ]

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, StudyConfig
@@ -92,7 +92,7 @@ class Study:
         c = self.cfg
         a = self.reg.stays
         return a.select(
-            "PID", "CPR",
+            "PID", "CPR", "ADM_WARD",
             local_to_instant(F.col("ADM_IN"), c.local_tz).alias("IN_I"),
             local_to_instant(F.col("ADM_OUT"), c.local_tz).alias("OUT_I"),
         ).withColumns({
@@ -117,13 +117,16 @@ class Study:
         """Per CPR, the first valve procedure, kept if it was a TAVI."""
         return self._index_patients(local_dates=False)
 
-    def _index_episodes(self, index: DataFrame, stays: DataFrame, gap_from: str) -> DataFrame:
-        matched = join_null_safe(
+    def index_stays(self, index: DataFrame, stays: DataFrame) -> DataFrame:
+        """Every (index patient, stay) pair whose stay dates contain the index date."""
+        return join_null_safe(
             index, stays, ["PID", "CPR"],
             residual=lambda i, s: i["TAVI_YMD"].between(s["IN_D"], s["OUT_D"]),
         )
+
+    def _index_episodes(self, index: DataFrame, stays: DataFrame, gap_from: str) -> DataFrame:
         merged = merge_episodes(
-            matched, ["PID", "CPR", "TAVI_YMD"], "IN_I", "OUT_I",
+            self.index_stays(index, stays), ["PID", "CPR", "TAVI_YMD"], "IN_I", "OUT_I",
             self.cfg.index_gap_hours, gap_from, out_start="TAVI_IN", out_end="TAVI_OUT",
         )
         return merged.select("PID", "CPR", "TAVI_IN", "TAVI_YMD", "TAVI_OUT").distinct()
@@ -160,24 +163,33 @@ class Study:
             F.array_sort(F.collect_list("SKS")).alias("PROCS"),
         )
 
-    @cached_property
-    def device_pairs(self) -> DataFrame:
-        """Every (bundle, stay) pair whose stay dates contain the device date."""
-        from pyspark.sql import Window
-
-        # Spread over days: a patient (or the null key) with many device days
-        # and many stays is matched day by day, not all pairs.
+    def _device_pairs(self, stays: DataFrame) -> DataFrame:
         pairs = interval_join(
-            self.device_bundles, self.stays, ["PID", "CPR"], "DEV_DATE", "IN_D", "OUT_D",
-            bin_days=self.cfg.stay_bin_days,
+            self.device_bundles, stays, ["PID", "CPR"], "DEV_DATE", "IN_D", "OUT_D",
+            self.cfg.stay_bucket_days,
         )
         return pairs.withColumn(
             "n", F.count(F.lit(1)).over(Window.partitionBy("CPR", "DEV_DATE"))
         )
 
+    @cached_property
+    def device_pairs(self) -> DataFrame:
+        """Every (bundle, stay) pair whose stay dates contain the device date."""
+        return self._device_pairs(self.stays)
+
+    @cached_property
+    def valid_device_pairs(self) -> DataFrame:
+        """``device_pairs`` without stays that end before they start, also on one day."""
+        return self._device_pairs(self.stays.filter(F.col("OUT_I") >= F.col("IN_I")))
+
     @_shared_step
     def device_episodes(self) -> DataFrame:
-        """One kept device pair per CPR, widened to any merged episodes of its PID."""
+        """The chosen device procedure of each CPR with the hospital episode around it.
+
+        By default one kept pair, widened to any merged episodes of its PID.
+        """
+        if self.cfg.device_choice == "first_implant":
+            return self.device_first_implant
         pairs = self.device_pairs
         kept = first_per_key(
             pairs, ["CPR"], ["n", "IN_I", "DEV_DATE", "OUT_I", "PID"],
@@ -261,27 +273,31 @@ class Study:
         rows = self.interpretation_rows.filter(is_paced_text(F.col("ECG_TEXT"), self.cfg))
         return rows.select("PID", "ECG_ID", "ECG_YMDHMS", F.lit(1).alias("PM"))
 
-    @cached_property
-    def completeness(self) -> DataFrame:
-        """Listed components present per ECG_ID."""
+    def completeness_of(self, ecg_rows: DataFrame) -> DataFrame:
+        """Listed components present per ECG_ID among the given rows."""
         c = self.cfg
-        e = self.reg.ecg.filter(F.col("ECG_ID").isNotNull())
+        e = ecg_rows.filter(F.col("ECG_ID").isNotNull())
         # Each listed code owns one bit; OR-ing the bits of an ECG's rows and
         # counting them gives its distinct listed codes in one hash
-        # aggregation (no distinct rewrite, one shuffle, partial merge).
-        slot = F.array_position(F.array(*[F.lit(int(x)) for x in c.ecg_codes]), F.col("ECG_NPU"))
-        one = F.lit(1).cast("long")
-        bit = F.when(slot > 0, F.call_function("shiftleft", one, (slot - 1).cast("int"))) \
-            .otherwise(F.lit(0).cast("long"))
-        if len(c.ecg_codes) <= 63:
-            components = F.bit_count(F.bit_or(bit))
-        else:
-            components = F.count_distinct(F.when(slot > 0, F.col("ECG_NPU")))
+        # aggregation (no distinct rewrite, one shuffle, partial merge).  A
+        # long value holds 63 codes.
+        components = F.lit(0)
+        for lo in range(0, len(c.ecg_codes), 63):
+            codes = F.array(*[F.lit(int(x)) for x in c.ecg_codes[lo:lo + 63]])
+            slot = F.array_position(codes, F.col("ECG_NPU"))
+            bit = F.when(slot > 0, F.call_function(
+                "shiftleft", F.lit(1).cast("long"), (slot - 1).cast("int"))).otherwise(F.lit(0).cast("long"))
+            components = components + F.bit_count(F.bit_or(bit))
         return e.groupBy("ECG_ID").agg(
             components.cast("int").alias("components"),
             F.count(F.lit(1)).alias("rows"),
         ).withColumn("usable", F.col("components") >= F.lit(c.min_components))
 
+    @cached_property
+    def completeness(self) -> DataFrame:
+        """Listed components present per ECG_ID."""
+        return self.completeness_of(self.reg.ecg)
+
     @cached_property
     def usable_ecgs(self) -> DataFrame:
         """ECG_IDs with enough components and no paced interpretation line."""
@@ -299,13 +315,15 @@ class Study:
     # ----------------------------------------------------------------- cohort
     @cached_property
     def prior_paced_pids(self) -> DataFrame:
-        """PIDs with a paced ECG dated before one of their index dates."""
-        pairs = join_null_safe(
-            self.paced.select("PID", "ECG_ID", "ECG_YMDHMS"),
-            self.index_episodes.select("PID", "TAVI_YMD"), ["PID"],
-            residual=lambda p, i: wall_date(p["ECG_YMDHMS"]) < i["TAVI_YMD"],
-        )
-        return pairs
+        """PIDs with a paced ECG dated before one of their index dates.
+
+        The first paced ECG and the last index date decide, one row per PID each.
+        """
+        return join_null_safe(
+            self.paced.groupBy("PID").agg(F.min("ECG_YMDHMS").alias("first_paced")),
+            self.index_episodes.groupBy("PID").agg(F.max("TAVI_YMD").alias("last_index")), ["PID"],
+            residual=lambda p, i: wall_date(p["first_paced"]) < i["last_index"],
+        ).select("PID")
 
     @cached_property
     def cohort_before_washout(self) -> DataFrame:
@@ -331,10 +349,14 @@ class Study:
     # -------------------------------------------------------------- selection
     @cached_property
     def ecg_candidates(self) -> DataFrame:
-        """One row per usable, non-paced ECG of a cohort patient, with its instant."""
+        """One row per usable, non-paced ECG of a cohort patient, with its instant.
+
+        Only rows of cohort patients count towards an ECG's components.
+        """
         c = self.cfg
         e = semi_join(self.reg.ecg, self.cohort.select("PID"), ["PID"])
-        e = semi_join(e, self.usable_ecgs, ["ECG_ID"])
+        e = semi_join(e, self.completeness_of(e).filter("usable"), ["ECG_ID"])
+        e = anti_join(e, self.paced, ["ECG_ID"])
         inst = local_to_instant(F.col("ECG_YMDHMS"), c.local_tz)
         return e.select(
             "PID", "ECG_ID", inst.alias("ECG_I"),
@@ -406,30 +428,33 @@ class Study:
         return kept.select("PID", "CPR", "ORD_DATE", "ATC_CODE", "DRUG_GEN", fam.alias("family"))
 
     def lookback(self, anchors: DataFrame, orders: DataFrame) -> DataFrame:
-        """Orders of the year before each anchor's TAVI_YMD, joined on PID."""
+        """Orders (with instants ``ORD_I``) of the year before each anchor's TAVI_YMD, joined on PID."""
         c = self.cfg
-        o = orders.withColumn("ORD_I", local_to_instant(F.col("ORD_DATE"), c.local_tz))
         return join_null_safe(
-            anchors, o, ["PID"],
+            anchors, orders, ["PID"],
             residual=lambda a, x: (
                 (x["ORD_I"] < date_midnight(a["TAVI_YMD"]))
                 & (instant_date(x["ORD_I"], c.date_tz) > anniversary(a["TAVI_YMD"], -c.lookback_years))
             ),
         )
 
+    def order_instant(self) -> Column:
+        return local_to_instant(F.col("ORD_DATE"), self.cfg.local_tz)
+
     @_shared_step
     def exposed_classes(self) -> DataFrame:
         """Distinct (PID, class) of cohort patients with a counted order."""
         c = self.cfg
         prefixes = [p for _, p in c.exposure_classes]
+        # The lookback goes by dates, so an hour's orders of one class count as one.
         orders = self.reg.medication.filter(
             starts_with_any(F.col("ATC_CODE"), prefixes)
-        ).select("PID", "ORD_DATE", "ATC_CODE")
-        anchors = self.cohort.select("PID", "TAVI_YMD").distinct()
-        hits = self.lookback(anchors, orders)
-        return hits.select(
-            "PID", label_by_prefix(F.col("ATC_CODE"), c.exposure_classes).alias("class")
+        ).select(
+            "PID", label_by_prefix(F.col("ATC_CODE"), c.exposure_classes).alias("class"),
+            F.date_trunc("hour", self.order_instant()).cast("timestamp_ntz").alias("ORD_I"),
         ).distinct()
+        anchors = self.cohort.select("PID", "TAVI_YMD").distinct()
+        return self.lookback(anchors, orders).select("PID", "class").distinct()
 
     def exposure_levels(self) -> list[str]:
         """Class labels by falling number of exposed patients (ties by label).
@@ -458,7 +483,7 @@ class Study:
         male = F.when(F.col("SEX") == c.male_label, F.lit(1)).when(
             F.col("SEX") == c.female_label, F.lit(0))
         return rows.select(
-            "PID", "GROUP",
+            "PID", "GROUP", F.year("TAVI_YMD").alias("year"),
             calendar_years(F.col("DOB"), F.col("TAVI_YMD")).alias("AGE"),
             male.alias("MALE"),
             *[F.coalesce(F.col(lbl), F.lit(0)).alias(lbl) for lbl in labels],

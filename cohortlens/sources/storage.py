@@ -70,19 +70,14 @@ class HadoopFS:
         return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
     def mtime(self, path: str) -> int:
-        """Latest modification time (ms) of a file or of any file below a folder."""
+        """Modification time (ms) of a file or a table folder, 0 if it is absent.
+
+        For a folder the later of its own time and that of its ``_SUCCESS``
+        marker, which every committed write renews; the files are not listed.
+        """
         fs = self._fs(path)
-        p = self._Path(path)
-        if not fs.exists(p):
-            return 0
-        status = fs.getFileStatus(p)
-        if not status.isDirectory():
-            return int(status.getModificationTime())
-        latest = int(status.getModificationTime())
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            latest = max(latest, int(it.next().getModificationTime()))
-        return latest
+        found = [p for p in (self._Path(path), self._Path(f"{path}/_SUCCESS")) if fs.exists(p)]
+        return max((int(fs.getFileStatus(p).getModificationTime()) for p in found), default=0)
 
     def list_names(self, path: str) -> list[str]:
         fs = self._fs(path)

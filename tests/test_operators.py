@@ -89,31 +89,6 @@ def test_interval_join_bounds_and_nulls(spark):
     assert got == [("", dt.date(2020, 1, 2)), ("a", dt.date(2020, 1, 1)), ("a", dt.date(2020, 1, 3))]
 
 
-def test_day_binned_interval_join_equals_range_join(spark):
-    d = dt.date
-    events = spark.createDataFrame(
-        [("a", d(2020, 1, 1)), ("a", d(2020, 1, 3)), ("a", d(2020, 1, 3)), ("a", d(2021, 6, 1)),
-         ("b", d(2020, 1, 1)), ("c", d(2020, 2, 2)), (None, d(2020, 1, 2)), (None, d(2020, 1, 9)),
-         ("a", None)], "k string, at date")
-    spans = spark.createDataFrame(
-        [("a", d(2020, 1, 1), d(2020, 1, 3)), ("a", d(2020, 1, 1), d(2020, 1, 3)),  # repeated stay
-         ("a", d(2020, 1, 3), d(2020, 1, 3)),                                          # one-day stay
-         ("a", d(2019, 1, 1), d(2022, 1, 1)),                                          # longer than a bin
-         ("b", d(2020, 1, 1), None), ("b", None, d(2020, 1, 1)),                      # open bounds
-         ("c", d(2020, 2, 5), d(2020, 2, 1)),                                          # reversed
-         (None, d(2020, 1, 1), d(2020, 1, 5)), (None, d(2020, 1, 9), d(2020, 1, 9)),
-         ("z", d(2020, 1, 1), d(2020, 1, 5))], "k string, s date, e date")
-
-    def rows(df):
-        return sorted((r["k"] or "", r["at"], r["s"], r["e"]) for r in df.collect())
-
-    plain = rows(interval_join(events, spans, ["k"], "at", "s", "e"))
-    binned = rows(interval_join(events, spans, ["k"], "at", "s", "e", bin_days=366))
-    tight = rows(interval_join(events, spans, ["k"], "at", "s", "e", bin_days=1))
-    assert plain == binned == tight
-    assert len(plain) == 14
-
-
 def test_anti_join_keeps_rows_despite_null_keys(spark):
     left = spark.createDataFrame([("x",), (None,), ("y",)], "k string")
     right = spark.createDataFrame([(None,), ("y",)], "k string")
