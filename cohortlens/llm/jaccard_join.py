@@ -5,7 +5,9 @@ an intersection with a similar set can have; similar small sets list a common
 one.  A large set would have far too many.  Its elements are dealt by hash into
 more parts than two similar sets can have differences, so such sets agree on a
 part; each set enters the inverted list of each of its parts, and the lists are
-scanned.  The size at which listing subsets becomes dearer than entering and
+scanned.  Similar sets agree on more parts than one, so each set leaves its
+longest lists, those of common passages, as far as it still meets every similar
+set in another.  The size at which listing subsets becomes dearer than entering and
 comparing parts divides small from large.
 
 Sets that share a subset or a part form clusters.  Within these, similarity is
@@ -57,7 +59,7 @@ class Similarity:
             high = max(low + 1, int(low * max(1.4, self.under / self.over)) + 1)
             most = self.differences(high - 1)
             n = most + 1
-            while most and n * (1 - exp(-low / n)) < most + 1.5 and n < 2 * most + 2:
+            while most and n * (1 - exp(-low / n)) < 1.4 * most + 1.5 and n < 2 * most + 2:
                 n += 1 + n // 100
             limits.append(high)
             parts.append(n)
@@ -112,17 +114,18 @@ def _small(own: np.ndarray, like: Similarity) -> np.ndarray:
 
 
 def _large(elements: np.ndarray, owner: np.ndarray, sizes: np.ndarray, tags: np.ndarray,
-           like: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the filled parts of large sets, and the set of each.
+           like: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the filled parts of large sets, the set of each, and its deal.
 
     ``owner`` is the position of each element's set; ``tags`` is each set's size
     class.  Two similar sets are sure to agree on a filled part if one of them
     has more filled parts than they can have differences.  A set that lacks
     these is dealt out again in another way, and so is its partner if it lacks
-    them too.
+    them too.  A deal is a number with the filled parts beyond those needed in
+    its bits from 16 on.
     """
     parts, needed = np.array(like.parts)[tags], np.array(like.needed)[tags]
-    found, sets, deal = [], [], 0
+    found, sets, deals, deal = [], [], [], 0
     live = np.arange(len(sizes))
     while len(live):
         salt = mix(np.array([deal * 1_000_003 + 17], np.uint64))[0]
@@ -142,21 +145,24 @@ def _large(elements: np.ndarray, owner: np.ndarray, sizes: np.ndarray, tags: np.
         name = mix(place * np.uint64(1024) + tags[live][holder].astype(np.uint64)) ^ salt
         found.append(mix(total ^ name)[filled])
         sets.append(live[holder[filled]])
-        short = np.bincount(holder[filled], minlength=len(live)) < needed[live]
+        beyond = np.bincount(holder[filled], minlength=len(live)) - needed[live]
+        deals.append((np.maximum(beyond, 0) << 16 | tags[live] << 8 | min(deal, 255))[holder[filled]])
+        short = beyond < 0
         keep = short[owner]
         elements, owner = elements[keep], (np.cumsum(short) - 1)[owner[keep]]
         live, deal = live[short], deal + 1
-    return np.concatenate(found), np.concatenate(sets)
+    return np.concatenate(found), np.concatenate(sets), np.concatenate(deals)
 
 
-def _entries(keys: list[int], sets: list[np.ndarray], like: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """(entry, set key) for all subsets and parts that the sets list."""
+def _entries(keys: list[int], sets: list[np.ndarray], like: Similarity) -> tuple[np.ndarray, ...]:
+    """(entry, set key, deal) for all subsets and parts that the sets list."""
     keys = np.array(keys, np.int64)
     sizes = np.array([len(s) for s in sets])
-    out, whose = [], []
+    out, whose, deals = [], [], []
     for i in np.flatnonzero(sizes < like.large):
         out.append(_small(sets[i], like))
         whose.append(np.full(len(out[-1]), keys[i]))
+        deals.append(np.zeros(len(out[-1]), np.int64))
     own = np.searchsorted(like.limits, sizes, "right") - 1
     least = -(-sizes * like.over // like.under)
     below = (own > 0) & (least < np.array(like.limits)[np.maximum(own, 0)])
@@ -164,11 +170,12 @@ def _entries(keys: list[int], sets: list[np.ndarray], like: Similarity) -> tuple
         if chosen.any():
             which = np.flatnonzero(chosen)
             elements = np.concatenate([sets[i] for i in which])
-            found, of = _large(elements, np.repeat(np.arange(len(which)), sizes[which]),
-                               sizes[which], tags[which], like)
+            found, of, deal = _large(elements, np.repeat(np.arange(len(which)), sizes[which]),
+                                     sizes[which], tags[which], like)
             out.append(found)
             whose.append(keys[which][of])
-    return np.concatenate(out).view(np.int64), np.concatenate(whose)
+            deals.append(deal)
+    return np.concatenate(out).view(np.int64), np.concatenate(whose), np.concatenate(deals)
 
 
 def _list_entries(batches: Iterator[pa.RecordBatch], like: Similarity) -> Iterator[pa.RecordBatch]:
@@ -184,7 +191,7 @@ def _list_entries(batches: Iterator[pa.RecordBatch], like: Similarity) -> Iterat
                 held += len(own)
             if keys and (held > 200_000 or i == len(batch) - 1):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in _entries(keys, sets, like)], ["entry", "set"])
+                    [pa.array(x) for x in _entries(keys, sets, like)], ["entry", "set", "deal"])
                 keys, sets, held = [], [], 0
 
 
@@ -276,9 +283,15 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity(),
                        F.arrow_udf(describe, "key long, size long")("text").alias("s")) \
         .select("doc_id", "text_hash", F.when(F.col("s.size") > 0, F.col("s.key")).alias("set"),
                 F.col("s.size").alias("n_shingles")).checkpoint()
-    entries = docs.select("text").mapInArrow(lambda b: _list_entries(b, like), "entry long, set long")
+    entries = docs.select("text").mapInArrow(lambda b: _list_entries(b, like), "entry long, set long, deal long")
+    shared = entries.withColumn("length", F.count("*").over(Window.partitionBy("entry"))).filter("length > 1")
+    # A set's lists, longest first; their number is bounded by its text.
+    lists = F.sort_array(F.collect_set(F.struct("length", "entry")), asc=False)
+    kept = shared.groupBy("set", "deal").agg(lists.alias("lists")).select("set", F.explode(F.slice(
+        "lists", F.shiftright("deal", 16).cast("int") + 1, F.size("lists"))).alias("list")) \
+        .select("set", "list.entry")
     scan = Window.partitionBy("entry").orderBy("set").rowsBetween(Window.unboundedPreceding, 0)
-    near = entries.select(F.col("set").alias("a"), F.first("set").over(scan).alias("b")) \
+    near = kept.select(F.col("set").alias("a"), F.first("set").over(scan).alias("b")) \
         .filter("a <> b").distinct().checkpoint()
     clusters = components(near)
 
