@@ -45,7 +45,6 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(out)
 
 
-
 def _classes() -> np.ndarray:
     """Each character's class: digits, letters by case and range, marks, space, others."""
     out = np.full(129, 11)
@@ -166,18 +165,19 @@ def find_secrets(text: str, net: Network) -> tuple[list[Span], list[Span]]:
     return base, sorted(base + [(s, 3, e) for (s, e), ok in zip(more, sure) if ok])
 
 
-def labelled_findings(docs: DataFrame, sample: int) -> tuple[np.ndarray, np.ndarray]:
+def labelled_findings(docs: DataFrame, sample: int, per_text: int = 20) -> tuple[np.ndarray, np.ndarray]:
     """Windows of long tokens of about ``sample`` texts each with and without a pattern match.
 
     Tokens inside a match count as secrets.  Half of these lose what stands
-    before them, so that a secret is also known by itself.
+    before them, so that a secret is also known by itself.  A text gives its
+    first ``per_text`` long tokens at most.
     """
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out, secret = [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 known = pattern_spans(text)
-                for m in list(_CANDIDATE.finditer(text))[:20]:
+                for m in list(_CANDIDATE.finditer(text))[:per_text]:
                     inside = any(s < m.end() and m.start() < e for s, _, e in known)
                     w = window(text, *m.span())
                     if inside and (i + m.start()) % 2:
