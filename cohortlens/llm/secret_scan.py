@@ -9,7 +9,6 @@ the highest that still finds the wanted share of secrets.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.tables import sent_if_small
 from cohortlens.sources.storage import checkpoint_root
 
 KINDS = ("assign", "access", "hex", "model")
@@ -170,31 +170,35 @@ def labelled_findings(docs: DataFrame, sample: int, per_text: int = 20) -> tuple
 
     Tokens inside a match count as secrets.  Half of these lose what stands
     before them, so that a secret is also known by itself.  A text gives its
-    first ``per_text`` long tokens at most.
+    first ``per_text`` long tokens at most.  Repeated rows count once.
     """
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out, secret = [], []
+            at, out, secret = [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 known = pattern_spans(text)
                 for m in list(_CANDIDATE.finditer(text))[:per_text]:
                     inside = any(s < m.end() and m.start() < e for s, _, e in known)
                     w = window(text, *m.span())
-                    if inside and (i + m.start()) % 2:
+                    if inside and m.start() % 2:
                         w[:_BEFORE] = 12
+                    at.append(i)
                     out.append(w.tolist())
                     secret.append(inside)
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.list_(pa.int64())), pa.array(secret, pa.bool_())],
-                                             ["w", "secret"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("rank").take(pa.array(at, pa.int64())), pa.array(out, pa.list_(pa.int64())),
+                 pa.array(secret, pa.bool_())], ["rank", "w", "secret"])
 
-    long_token = F.col("text").rlike(_CANDIDATE.pattern)
+    checkpoint_root(docs.sparkSession)
+    docs = docs.select("text", F.xxhash64("doc_id", "text").alias("rank"))
     with_match = F.col("text").rlike(_HEX.pattern) | F.col("text").rlike("AKIA[A-Z0-9]{16}")
-    texts = docs.select("doc_id", "text").filter(long_token).withColumn("match", with_match)
-    sizes = {r["match"]: r["count"] for r in texts.groupBy("match").count().collect()}
+    marked = docs.filter(F.col("text").rlike(_CANDIDATE.pattern)).select("rank", with_match.alias("match")) \
+        .distinct().checkpoint()
+    sizes = {r["match"]: r["count"] for r in marked.groupBy("match").count().collect()}
     share = F.when(F.col("match"), sample / max(1, sizes.get(True, 0))).otherwise(sample / max(1, sizes.get(False, 0)))
-    rank = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    rows = texts.filter(rank < share).orderBy("doc_id").select("text") \
-        .mapInArrow(windows, "w array<long>, secret boolean").toArrow()
+    chosen = marked.filter(F.pmod("rank", F.lit(1 << 30)) / float(1 << 30) < share).select("rank")
+    rows = docs.join(sent_if_small(chosen), "rank", "left_semi").dropDuplicates(["rank"]).select("rank", "text") \
+        .mapInArrow(windows, "rank long, w array<long>, secret boolean").toArrow().sort_by("rank")
     found = np.array(rows.column("w").to_pylist(), np.int64).reshape(-1, _WIDTH)
     return found, np.array(rows.column("secret").to_pylist(), bool)
 
