@@ -41,6 +41,8 @@ class Step:
     fmt: str = "parquet"
     # Whether the step is one of the reported study outputs.
     reported: bool = True
+    # Reports and dictionaries are one file; tables that grow with the patients are not.
+    one_file: bool = True
 
 
 class RunFolder:
@@ -65,10 +67,12 @@ class RunFolder:
         return self.fs.mtime(f"{path}/_SUCCESS") if self.fs.exists(f"{path}/_SUCCESS") \
             else self.fs.mtime(path)
 
-    def write(self, step: str, df: DataFrame, fmt: str) -> str:
-        path = f"{self.root}/{step}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        if fmt == "tsv":
-            df.coalesce(1).write.options(**tsv_writer_options()).csv(path)
+    def write(self, step: Step) -> str:
+        df = step.build()
+        path = f"{self.root}/{step.name}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        if step.fmt == "tsv":
+            df = df.coalesce(1) if step.one_file else df
+            df.write.options(**tsv_writer_options()).csv(path)
         else:
             df.write.parquet(path)
         return path
@@ -120,14 +124,16 @@ def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CON
         Step("tavi_index_episodes", ["canonical_population", "canonical_admissions"],
              lambda: study().index_episodes),
         Step("device_code_dictionary", ["canonical_devices"],
-             lambda: canonical().devices.select("SKS", "DESCRIPTION").distinct()
-             .orderBy(F.col("SKS").asc_nulls_last(), F.col("DESCRIPTION").asc_nulls_last()),
+             lambda: _dictionary(canonical().devices, "SKS", "DESCRIPTION"),
+             fmt="tsv", reported=False),
+        Step("ecg_component_dictionary", ["canonical_ecg"],
+             lambda: _dictionary(canonical().ecg, "ECG_NPU", "COMP_NAME", "COMP_UNIT"),
              fmt="tsv", reported=False),
         Step("device_outcome_episodes", ["canonical_devices", "canonical_admissions"],
              lambda: study().device_episodes),
         Step("device_episodes_tsv", ["device_outcome_episodes"],
              lambda: spread_arrays(_zoned(table("device_outcome_episodes"), "DEV_IN", "DEV_OUT")),
-             fmt="tsv", reported=False),
+             fmt="tsv", reported=False, one_file=False),
         Step("study_cohort_baseline",
              ["tavi_index_episodes", "device_outcome_episodes", "paced_ecg_detection",
               "canonical_population"],
@@ -173,11 +179,16 @@ def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CON
         newest_input = max((run.stamp(p) for p in input_paths), default=0)
         current = run.current(step.name)
         if current is None or run.stamp(current) < newest_input:
-            current = run.write(step.name, step.build(), step.fmt)
+            current = run.write(step)
         paths[step.name] = current
     return out, {s.name: (paths[s.name], s.fmt) for s in steps if s.reported}
 
 
+def _dictionary(df: DataFrame, *cols: str) -> DataFrame:
+    """The distinct values of ``cols`` together, in order."""
+    return df.select(*cols).distinct().orderBy(*[F.col(c).asc_nulls_last() for c in cols])
+
+
 def _zoned(df: DataFrame, *cols: str) -> DataFrame:
     return df.withColumns({c: as_timestamp(F.col(c)) for c in cols})
 

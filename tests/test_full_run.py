@@ -1,6 +1,6 @@
 """The full study run: outputs, resumption and agreement with the queries."""
 
-from cohortlens.plans import full_run, tables
+from cohortlens.plans import ecg, full_run, tables
 
 
 def test_full_run_resumes_without_rewriting(spark, data_root, scratch_dir):
@@ -21,3 +21,7 @@ def test_full_run_resumes_without_rewriting(spark, data_root, scratch_dir):
     assert [r["value"].split("\t")[0] for r in text[1:]] == ["abn", "n", "abn_frac", "norm", "norm_frac"]
     direct = {r["name"] for r in tables.abnormal_ecg_table(spark, data).collect()}
     assert direct == {"abn", "n", "abn_frac", "norm", "norm_frac"}
+    written = full_run.RunFolder(spark, out).current("ecg_component_dictionary")
+    header, *codes = [r["value"] for r in spark.read.text(written).collect()]
+    assert header.split("\t") == ["ECG_NPU", "COMP_NAME", "COMP_UNIT"]
+    assert len(codes) == ecg.ecg_component_dictionary(spark, data).count()
