@@ -47,39 +47,55 @@ def _pattern(words: Column) -> Column:
     return _with(words, lambda ws: F.transform(ws, lambda w: F.array_position(ws, w)))
 
 
+def _forms(text: Column) -> Column:
+    """Plain words as they stand, and then all of them once more in lower case, where names are literal."""
+    return F.array(text, F.lower(text))
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, share: float = 0.3) -> DataFrame:
     """Documents (``doc_id``, ``text``) that hold items (``item_id``, ``text``) of a benchmark.
 
     Returns (``doc_id``, ``text_hash``, ``item_id``, ``share``), where at least
     ``share`` of the item's windows of ``window`` words occur in the document.
-    Windows in which fewer than half of the words are literal are left out; an
-    item without any other window, a null text or a short one matches nothing.
-    Repeated rows of a document or item count once.
+    A window occurs with other names and numbers, or in any case with the same
+    names.  Windows in which fewer than half of the words are literal are left
+    out: the share is that of the windows that are left with names typed, or with
+    names literal if that is more.  An item without any window, a null text or a
+    short one matches nothing.  Repeated rows of a document or item count once.
     """
-    items = benchmark.select("item_id", plain(F.col("text")).alias("text")) \
-        .select("item_id", F.split("text", " ").alias("words"), template(F.col("text")).alias("form"))
+    items = benchmark.select("item_id", F.posexplode(_forms(plain(F.col("text")))).alias("lower", "text")) \
+        .select("item_id", F.col("lower") == 1, F.split("text", " ").alias("words"), template(F.col("text")).alias("form")) \
+        .toDF("item_id", "lower", "words", "form")
+    part = F.slice("words", F.col("at") + 1, window)
     literal = F.size(F.filter(F.slice(F.split("form", " "), F.col("at") + 1, window),
                               lambda w: ~w.rlike("[#%@]")))
-    asked = items.select("item_id", "words", "form", F.posexplode(_windows(F.col("form"), window)).alias("at", "window")) \
+    asked = items.select("item_id", "lower", "words", "form", F.posexplode(_windows(F.col("form"), window)).alias("at", "window")) \
         .filter((F.col("at") + window <= F.size("words")) & (literal * 2 >= window)) \
-        .select("item_id", "window", _pattern(F.slice("words", F.col("at") + 1, window)).alias("pattern")).distinct()
-    sizes = asked.groupBy("item_id").agg(F.count_distinct("window").alias("windows"))
+        .select("item_id", "lower", "window", _pattern(part).alias("pattern"),
+                F.xxhash64(F.transform(part, F.lower)).alias("place")).distinct()
+    named = asked.groupBy("item_id", "place").agg((~F.every("lower")).alias("typed"))
+    sizes = named.groupBy("item_id").agg(F.count("*").alias("windows"), F.count_if("typed").alias("typed_windows"))
+    asked = asked.drop("lower").distinct().join(named, ["item_id", "place"])
     keys = sent_if_small(asked.select("window").distinct())
     docs = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), "text")
+    windows = lambda forms: F.flatten(F.transform(forms, lambda t: _windows(template(t), window)))
     found = docs.select("doc_id", "text_hash", F.posexplode(
-        _windows(template(plain(F.col("text"))), window)).alias("at", "window")) \
+        _with(_forms(plain(F.col("text"))), windows)).alias("at", "window")) \
         .join(keys, "window").groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("places"))
     texts = found.alias("f").join(docs.alias("d"), F.col("f.doc_id").eqNullSafe(F.col("d.doc_id"))
                                   & (F.col("f.text_hash") == F.col("d.text_hash")))
-    both = _with(plain(F.col("text")), lambda t: F.struct(
-        F.split(t, " ").alias("words"), _windows(template(t), window).alias("windows")))
+    both = _with(_forms(plain(F.col("text"))), lambda forms: F.struct(
+        F.flatten(F.transform(forms, lambda t: F.split(t, " "))).alias("words"), windows(forms).alias("windows")))
     held = texts.select("f.doc_id", "f.text_hash", F.explode(_with(both, lambda t: F.transform(
         "places", lambda i: F.struct(
             t["windows"][i].alias("window"), _pattern(F.slice(t["words"], i + 1, window)).alias("pattern"))))).alias("w")) \
         .select("doc_id", "text_hash", "w.*").distinct()
-    return held.join(asked, ["window", "pattern"]).groupBy("doc_id", "text_hash", "item_id") \
-        .agg(F.count_distinct("window").alias("n")).join(sizes, "item_id") \
-        .select("doc_id", "text_hash", "item_id", (F.col("n") / F.col("windows")).alias("share")) \
+    return held.join(asked, ["window", "pattern"]).select("doc_id", "text_hash", "item_id", "place", "typed").distinct() \
+        .groupBy("doc_id", "text_hash", "item_id").agg(F.count("*").alias("n"), F.count_if("typed").alias("typed_n")) \
+        .join(sizes, "item_id") \
+        .select("doc_id", "text_hash", "item_id", F.greatest(
+            F.col("n") / F.col("windows"),
+            F.when(F.col("typed_windows") > 0, F.col("typed_n") / F.col("typed_windows"))).alias("share")) \
         .filter(F.col("share") >= share)
 
 
