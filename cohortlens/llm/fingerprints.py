@@ -1,7 +1,8 @@
 """SimHash fingerprints of documents, and the search for near ones.
 
-Every run of five words votes with its hash on 64 signed bits, as often as it
-occurs; the signs of the sums are the fingerprint.  To find the fingerprints
+Every word votes with its hash on 64 signed bits, as often as it occurs; the signs
+of the sums are the fingerprint.  Texts that share four of five runs of five words
+differ in at most five bits, with few exceptions.  To find the fingerprints
 within a Hamming radius, the bits are cut into more blocks than the radius:
 two near fingerprints agree on some choice of blocks, so one table per choice,
 keyed by the bits of those blocks, finds every pair.
@@ -14,17 +15,21 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.llm.tables import sent_if_small
 from cohortlens.llm.words import each_chunk
 from cohortlens.sources.storage import checkpoint_root
 
 BITS = 64
 
 
-def simhash(text: Column, words: int = 5) -> Column:
-    """The fingerprint of a text as a long; 0 for a null text or one without words."""
+def simhash(text: Column, words: int = 1) -> Column:
+    """The fingerprint of a text as a long; 0 for a null text or one without words.
+
+    The terms that vote are all runs of ``words`` words.
+    """
 
     def votes(texts: pa.Array) -> pa.Array:
         out = np.zeros(len(texts), np.uint64)
@@ -45,32 +50,35 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - F.bit_count(a.bitwiseXOR(b)) / F.lit(float(BITS))
 
 
-def with_next(df: DataFrame, key: str, value: Column, name: str) -> DataFrame:
-    """Adds ``value`` of the next row by descending ``key``; the first row follows the last.
+def with_next(df: DataFrame, key: str, after: dict[str, str]) -> DataFrame:
+    """Adds columns of the next row by descending ``key``; the first row follows the last.
 
-    The rows are dealt out by ranges of the key whose upper ends are keys of the
+    ``after`` maps the name of each new column to the one that it takes the next
+    value of.  The rows are dealt out by ranges of the key whose upper ends are keys of the
     table.  The row that follows a range is then the first row of the one below,
     which is known by its key, and a copy of it goes along.  Rows without a key
-    have no next row.
+    have no next row.  Names that start with ``_next_`` are reserved.
     """
     spark = df.sparkSession
     n = min(10_000, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     ends = df.agg(F.percentile_approx(
         F.col(key).cast("double"), [i / n for i in range(1, n + 1)], 10 * n)).first()[0]
     splits = [-float("inf"), *sorted({-x for x in ends or [0.0]}), float("inf")]
-    dealt = Bucketizer(splits=splits, inputCol="_down", outputCol="_range", handleInvalid="keep") \
-        .transform(df.withColumns({"_value": value, "_down": -F.col(key).cast("double")}))
-    own = F.coalesce(F.col("_range"), F.pmod(F.xxhash64("_value"), F.lit(n)).cast("double"))
-    above = F.when(F.col("_range") > 1, F.col("_range") - 1).otherwise(float(len(splits) - 2))
-    is_end = F.element_at(F.lit(splits), F.col("_range").cast("int") + 1) == F.col("_down")
-    copies = F.when(is_end, F.array(F.struct(own.alias("at"), F.lit(False).alias("extra")),
-                                    F.struct(above.alias("at"), F.lit(True).alias("extra")))) \
-        .otherwise(F.array(F.struct(own.alias("at"), F.lit(False).alias("extra"))))
-    order = Window.partitionBy("_copy.at").orderBy(
-        F.col(key).isNull(), "_copy.extra", F.desc(key), F.xxhash64("_value"))
-    return dealt.withColumn("_copy", F.explode(copies)) \
-        .withColumn(name, F.when(F.col(key).isNotNull(), F.lead("_value").over(order))) \
-        .filter(~F.col("_copy.extra")).drop("_copy", "_value", "_down", "_range")
+    dealt = Bucketizer(splits=splits, inputCol="_next_down", outputCol="_next_range", handleInvalid="keep") \
+        .transform(df.withColumn("_next_down", -F.col(key).cast("double"))) \
+        .withColumn("_next_tie", F.xxhash64(*after.values()))
+    part = F.col("_next_range")
+    own = F.coalesce(part, F.pmod("_next_tie", F.lit(n)).cast("double"))
+    above = F.when(part > 1, part - 1).otherwise(float(len(splits) - 2))
+    is_end = F.element_at(F.lit(splits), part.cast("int") + 1) == F.col("_next_down")
+    copy = lambda at, extra: F.struct(at.alias("at"), F.lit(extra).alias("extra"))
+    copies = F.when(is_end, F.array(copy(own, False), copy(above, True))).otherwise(F.array(copy(own, False)))
+    order = Window.partitionBy("_next_at").orderBy(F.col(key).isNull(), "_next_extra", F.desc(key), "_next_tie")
+    return dealt.withColumn("_next_copy", F.explode(copies)) \
+        .select(*df.columns, "_next_tie", F.col("_next_copy.at").alias("_next_at"), F.col("_next_copy.extra").alias("_next_extra")) \
+        .select("*", *(F.lead(c).over(order).alias(f"_next_{name}") for name, c in after.items())) \
+        .filter("not _next_extra").select(
+            *df.columns, *(F.when(F.col(key).isNotNull(), F.col(f"_next_{name}")).alias(name) for name in after))
 
 
 def block_masks(radius: int, blocks: int) -> list[int]:
@@ -80,12 +88,13 @@ def block_masks(radius: int, blocks: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(parts, blocks - radius)]
 
 
-def near(queries: DataFrame, fingerprints: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
+def near(queries: DataFrame, fingerprints: DataFrame, radius: int = 5, blocks: int = 8) -> DataFrame:
     """All pairs (query, fingerprint, distance) within ``radius`` bits.
 
     Both tables have a long column ``fingerprint``; the pairs hold its distinct
     values, so copies of a text cost nothing.  A null fingerprint is near none.
     """
+    checkpoint_root(queries.sparkSession)
     masks = F.lit([m - (1 << BITS) if m >> (BITS - 1) else m for m in block_masks(radius, blocks)])
 
     def table(df: DataFrame, name: str) -> DataFrame:
@@ -94,42 +103,14 @@ def near(queries: DataFrame, fingerprints: DataFrame, radius: int = 3, blocks: i
             .select(name, "_table", F.col(name).bitwiseAND(F.col("_mask")).alias("_bits"))
 
     distance = F.bit_count(F.col("query").bitwiseXOR(F.col("fingerprint")))
-    return table(queries, "query").join(table(fingerprints, "fingerprint"), ["_table", "_bits"]) \
+    asked = sent_if_small(table(queries, "query").checkpoint())
+    return table(fingerprints, "fingerprint").join(asked, ["_table", "_bits"]) \
         .select("query", "fingerprint", distance.alias("distance")) \
         .filter(F.col("distance") <= radius).distinct()
 
 
-def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of all documents and of an edited version of each.
-
-    The edited text has its last third replaced by the start of the next
-    document, so its fingerprint shows how far likeness follows shared text.
-    ``near_documents`` counts the other documents within three bits, for
-    documents whose id is divisible by 100.  A null text counts as empty; a
-    document without an id has no next one and keeps the first two thirds.
-    """
-    checkpoint_root(spark)
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("own", simhash(F.col("text")))
-    paired = with_next(docs, "doc_id", F.struct("text", F.col("own").alias("print")), "next")
-    n = F.length("text")
-    third = F.floor(n / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - third),
-                      F.coalesce(F.substring("next.text", F.lit(1), third), F.lit("")))
-    prints = paired.select(
-        "doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "own",
-        F.col("next.print").alias("after")) \
-        .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", "after",
-                simhash(F.col("edited")).alias("changed")).checkpoint()
-    known = prints.groupBy(F.col("own").alias("fingerprint")).agg(F.count("*").alias("n"))
-    asked = prints.filter(F.col("doc_id") % 100 == 0).select(F.col("own").alias("fingerprint"))
-    counts = near(asked, known).join(known, "fingerprint").groupBy(F.col("query").alias("own")) \
-        .agg((F.sum("n") - 1).alias("near_documents"))
-    as_text = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))
-    return prints.join(counts, "own", "left").select(
-        "doc_id", "n_chars", "edited_sha256", as_text("own").alias("fingerprint"),
-        as_text("changed").alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        likeness(F.col("own"), F.col("after")).alias("near_next"),
-        F.when(F.col("doc_id") % 100 == 0, F.col("near_documents")).alias("near_documents"))
+def near_counts(queries: DataFrame, fingerprints: DataFrame, radius: int = 5) -> DataFrame:
+    """(fingerprint, n) for each distinct query: the rows of ``fingerprints`` within ``radius`` bits."""
+    known = fingerprints.groupBy("fingerprint").agg(F.count("*").alias("n"))
+    return near(queries, known, radius).join(known, "fingerprint") \
+        .groupBy(F.col("query").alias("fingerprint")).agg(F.sum("n").alias("n"))

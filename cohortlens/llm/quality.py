@@ -19,6 +19,8 @@ from cohortlens.llm.language_id import Settings, ngrams
 from cohortlens.sources.storage import checkpoint_root
 
 _TEXT = Settings(sizes=(1, 3, 5))
+#: Rated rows that a grader learns from.
+SAMPLE = 4000
 
 
 def vector(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +63,13 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray, int]], grades: int, passes: int
     return model
 
 
-def learn(rated: DataFrame, grades: int, sample: int = 4000) -> Grader:
+def sampled(rated: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """About ``sample`` rows of ``rated``, chosen by their ``doc_id``."""
+    rank = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
+    return rated.filter(rank < sample / max(1, rated.count()))
+
+
+def learn(rated: DataFrame, grades: int, sample: int = SAMPLE) -> Grader:
     """Learns from about ``sample`` rows of ``rated`` (``doc_id``, ``text``, ``grade``).
 
     Rows with a null text or grade are left out.  Without rows all grades are
@@ -76,9 +84,7 @@ def learn(rated: DataFrame, grades: int, sample: int = 4000) -> Grader:
                 ["at", "values", "grade"])
 
     rated = rated.select("doc_id", "text", F.col("grade").cast("long").alias("grade")).dropna(subset=["text", "grade"])
-    share = sample / max(1, rated.count())
-    rank = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    found = rated.filter(rank < share).orderBy("doc_id").select("text", "grade") \
+    found = sampled(rated, sample).orderBy("doc_id").select("text", "grade") \
         .mapInArrow(vectors, "at array<long>, values array<double>, grade long").toArrow()
     return fit([(a.values.to_numpy(), v.values.to_numpy(), g.as_py()) for a, v, g in
                 zip(*(found.column(c) for c in ("at", "values", "grade")))], grades)
@@ -103,7 +109,9 @@ def grade_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     checkpoint_root(spark)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    rated = docs.join(grade_labels(spark.read.parquet(f"{data_dir}/labels.parquet")), "doc_id")
+    grades = sampled(grade_labels(spark.read.parquet(f"{data_dir}/labels.parquet")))
+    # The sample is bounded, so it goes to the texts.
+    rated = docs.join(F.broadcast(grades), "doc_id")
     some = F.coalesce(F.col("text"), F.lit("")) != ""
     at_least = F.when(some, F.col("p")).otherwise(F.array(F.lit(0.0), F.lit(0.0)))
     return docs.select("doc_id", some.alias("some"), "text", tails(F.col("text"), learn(rated, 3)).alias("p")) \
