@@ -87,7 +87,7 @@ def join_tries(values: np.ndarray, cut: int, errors: int) -> np.ndarray:
     """
     n = len(values)
     root = np.arange(n)
-    ones = [np.concatenate([[0], np.cumsum(values >> np.uint64(63 - d) & np.uint64(1), dtype=np.int64)])
+    ones = [np.concatenate([[0], np.cumsum(values >> np.uint64(63 - d) & np.uint64(1))]).astype(np.int32)
             for d in range(64)]
     # A pair of nodes: the ranges of values below them, and the errors spent so far.
     first = [0, cut, cut, n, 0] if cut else [0, n, 0, n, 0]
@@ -153,13 +153,15 @@ def near_nodes(nodes: list[tuple[int, int]], errors: int) -> list[tuple[int, int
     return sorted(found)
 
 
-def near_links(prints: DataFrame, errors: int = 2, most: int = 50_000) -> DataFrame:
+def near_links(prints: DataFrame, errors: int = 2, most: int = 200_000) -> DataFrame:
     """Links (a, b) that connect the distinct long ``fingerprint`` values as all near pairs would.
 
     Two fingerprints are near if at most ``errors`` bits differ.  A task holds at
-    most ``2 * most`` fingerprints and returns at most one link for each.
+    most ``2 * most`` fingerprints and returns at most one link for each.  The trie
+    is cut into some 16 nodes at least, so that small tables use many tasks too and
+    a fingerprint goes to about as many tasks at every size.
     """
-    nodes = cut_trie(prints, most)
+    nodes = cut_trie(prints, min(most, prints.count() // 12 + 1))
     starts = np.array([p << 64 - bits for p, bits in nodes], np.uint64)
     pairs = near_nodes(nodes, errors)
     at: list[list[int]] = [[] for _ in nodes]

@@ -10,6 +10,7 @@ keyed by the bits of those blocks, finds every pair.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -81,32 +82,41 @@ def with_next(df: DataFrame, key: str, after: dict[str, str]) -> DataFrame:
             *df.columns, *(F.when(F.col(key).isNotNull(), F.col(f"_next_{name}")).alias(name) for name in after))
 
 
-def block_masks(radius: int, blocks: int) -> list[int]:
-    """A bit mask for each choice of ``blocks - radius`` of the blocks."""
+def block_masks(radius: int, blocks: int) -> tuple[list[int], list[list[int]], list[int]]:
+    """A bit mask for each block, the blocks of each table, and the first table for each set of equal blocks.
+
+    There is a table for each choice of ``blocks - radius`` blocks.
+    """
     ends = [BITS * i // blocks for i in range(blocks + 1)]
-    parts = [(1 << b) - (1 << a) for a, b in zip(ends, ends[1:])]
-    return [sum(chosen) for chosen in combinations(parts, blocks - radius)]
+    tables = [sum(1 << k for k in chosen) for chosen in combinations(range(blocks), blocks - radius)]
+    first = [next((i for i, t in enumerate(tables) if t & equal == t), -1) for equal in range(1 << blocks)]
+    return [(1 << b) - (1 << a) for a, b in zip(ends, ends[1:])], tables, first
 
 
 def near(queries: DataFrame, fingerprints: DataFrame, radius: int = 5, blocks: int = 8) -> DataFrame:
     """All pairs (query, fingerprint, distance) within ``radius`` bits.
 
     Both tables have a long column ``fingerprint``; the pairs hold its distinct
-    values, so copies of a text cost nothing.  A null fingerprint is near none.
+    values, so copies of a text cost nothing.  A pair that several tables hold is
+    taken from the first.  A null fingerprint is near none.
     """
     checkpoint_root(queries.sparkSession)
-    masks = F.lit([m - (1 << BITS) if m >> (BITS - 1) else m for m in block_masks(radius, blocks)])
+    parts, tables, first = block_masks(radius, blocks)
+    signed = lambda m: m - (1 << BITS) if m >> (BITS - 1) else m
+    masks = F.lit([signed(sum(p for k, p in enumerate(parts) if t >> k & 1)) for t in tables])
 
     def table(df: DataFrame, name: str) -> DataFrame:
         return df.select(F.col("fingerprint").alias(name)).dropna().distinct() \
             .select(name, F.posexplode(masks).alias("_table", "_mask")) \
             .select(name, "_table", F.col(name).bitwiseAND(F.col("_mask")).alias("_bits"))
 
-    distance = F.bit_count(F.col("query").bitwiseXOR(F.col("fingerprint")))
+    differing = F.col("query").bitwiseXOR(F.col("fingerprint"))
+    equal = reduce(lambda a, b: a + b, (F.when(differing.bitwiseAND(F.lit(signed(p))) == 0, 1 << k).otherwise(0)
+                                        for k, p in enumerate(parts)))
     asked = sent_if_small(table(queries, "query").checkpoint())
     return table(fingerprints, "fingerprint").join(asked, ["_table", "_bits"]) \
-        .select("query", "fingerprint", distance.alias("distance")) \
-        .filter(F.col("distance") <= radius).distinct()
+        .filter((F.bit_count(differing) <= radius) & (F.element_at(F.lit(first), equal + 1) == F.col("_table"))) \
+        .select("query", "fingerprint", F.bit_count(differing).alias("distance"))
 
 
 def near_counts(queries: DataFrame, fingerprints: DataFrame, radius: int = 5) -> DataFrame:
