@@ -5,37 +5,24 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortlens.sources.csv_import import UNREADABLE, read_csv
 from cohortlens.sources.schemas import EXTRACTS
 
-# Encodings of the delimited extracts: four are Latin-1, the ECG file UTF-8.
-CSV_ENCODINGS = {
-    "admissions": "ISO-8859-1",
-    "population": "ISO-8859-1",
-    "ecg": "UTF-8",
-    "devices": "ISO-8859-1",
-    "medication": "ISO-8859-1",
-}
-
-
 def read_extract(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Read one extract under its declared schema; never infer types.
 
-    ``fmt`` is ``parquet`` or ``csv``.  A CSV extract has a header, ``NA`` for
-    null, and may hold quoted multi-line free text.  Columns are named by
-    position.  An unquoted empty field is null too.
+    ``fmt`` is ``parquet`` or ``csv``.  A CSV extract is read as ``csv_import``
+    describes, and an unreadable row stops the job; ``import_csv`` sets such rows
+    aside instead.
     """
     schema = EXTRACTS[name]
     if fmt == "parquet":
         df = spark.read.schema(schema).parquet(path)
     elif fmt == "csv":
-        df = spark.read.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(
-            path, schema=schema, header=True, encoding=CSV_ENCODINGS[name],
-            nullValue="NA", escape='"', multiLine=True,
-            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-            dateFormat="yyyy-MM-dd",
-            mode="PERMISSIVE",
-        )
+        stop = F.raise_error(F.concat(F.lit(f"unreadable row in {name}: "), F.left(UNREADABLE, F.lit(500))))
+        df = read_csv(spark, name, path).filter(F.when(F.col(UNREADABLE).isNotNull(), stop.cast("boolean")).otherwise(True))
     else:
         raise ValueError(f"unknown extract format {fmt!r}")
     return df.select(*schema.fieldNames())
