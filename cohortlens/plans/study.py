@@ -37,6 +37,7 @@ from cohortlens.functions.time import (
     anniversary, as_timestamp, calendar_years, date_midnight, days_between,
     instant_date, local_to_instant, relabel_as_local, wall_date,
 )
+from cohortlens.operators.asof import pick_in_window
 from cohortlens.operators.episodes import merge_episodes
 from cohortlens.operators.joins import anti_join, interval_join, join_null_safe, semi_join
 from cohortlens.operators.report import difference, ratio, report_table, summarise_with_total
@@ -49,6 +50,20 @@ from cohortlens.sources.storage import checkpoint_root
 WIDE_PREFIX = "x"
 
 
+#: The steps that a changed study may share with another, and the steps that each one reads.
+READS = {
+    "stays": (), "paced": (), "text_flags": (), "index_patients": (),
+    "index_episodes": ("index_patients", "stays"),
+    "device_episodes": ("stays",),
+    "timing": ("index_episodes", "device_episodes"),
+    "cohort": ("index_episodes", "timing", "paced"),
+    "ecg_candidates": ("cohort", "paced"),
+    "chosen_wide": ("cohort", "ecg_candidates"),
+    "exposed_classes": ("cohort",),
+    "findings": ("cohort", "chosen_wide", "text_flags"),
+}
+
+
 def _shared_step(build):
     """A cached step that a materialising study writes once to the checkpoint folder."""
 
@@ -85,6 +100,21 @@ class Study:
         for name, df in (overrides or {}).items():
             self.__dict__[name] = df
 
+    def with_steps(self, **steps: DataFrame) -> Study:
+        """A study in which the given steps are replaced, all else equal.
+
+        Steps that do not depend on them, directly or through others, are taken from
+        this study if it has them already.
+        """
+        def affected(step: str) -> bool:
+            return step in steps or any(map(affected, READS[step]))
+
+        if self.materialize:
+            checkpoint_root(self.reg.ecg.sparkSession)
+            steps = {name: df.checkpoint() for name, df in steps.items()}
+        shared = {name: self.__dict__[name] for name in READS if name in self.__dict__ and not affected(name)}
+        return Study(self.reg, self.cfg, shared | steps, self.materialize)
+
     # ------------------------------------------------------------------ stays
     @cached_property
     def stays(self) -> DataFrame:
@@ -273,25 +303,27 @@ class Study:
         rows = self.interpretation_rows.filter(is_paced_text(F.col("ECG_TEXT"), self.cfg))
         return rows.select("PID", "ECG_ID", "ECG_YMDHMS", F.lit(1).alias("PM"))
 
+    def _component_bits(self) -> list[Column]:
+        """The listed component of a row as a bit, one column for each 63 components.
+
+        OR-ing the bits of an ECG's rows and counting them gives its distinct
+        components in one hash aggregation with partial merges.
+        """
+        out = []
+        for lo in range(0, len(self.cfg.ecg_codes), 63):
+            codes = F.array(*[F.lit(int(x)) for x in self.cfg.ecg_codes[lo:lo + 63]])
+            slot = F.array_position(codes, F.col("ECG_NPU"))
+            out.append(F.when(slot > 0, F.call_function(
+                "shiftleft", F.lit(1).cast("long"), (slot - 1).cast("int"))).otherwise(F.lit(0).cast("long")))
+        return out
+
     def completeness_of(self, ecg_rows: DataFrame) -> DataFrame:
         """Listed components present per ECG_ID among the given rows."""
-        c = self.cfg
-        e = ecg_rows.filter(F.col("ECG_ID").isNotNull())
-        # Each listed code owns one bit; OR-ing the bits of an ECG's rows and
-        # counting them gives its distinct listed codes in one hash
-        # aggregation (no distinct rewrite, one shuffle, partial merge).  A
-        # long value holds 63 codes.
-        components = F.lit(0)
-        for lo in range(0, len(c.ecg_codes), 63):
-            codes = F.array(*[F.lit(int(x)) for x in c.ecg_codes[lo:lo + 63]])
-            slot = F.array_position(codes, F.col("ECG_NPU"))
-            bit = F.when(slot > 0, F.call_function(
-                "shiftleft", F.lit(1).cast("long"), (slot - 1).cast("int"))).otherwise(F.lit(0).cast("long"))
-            components = components + F.bit_count(F.bit_or(bit))
-        return e.groupBy("ECG_ID").agg(
+        components = sum((F.bit_count(F.bit_or(b)) for b in self._component_bits()), F.lit(0))
+        return ecg_rows.filter(F.col("ECG_ID").isNotNull()).groupBy("ECG_ID").agg(
             components.cast("int").alias("components"),
             F.count(F.lit(1)).alias("rows"),
-        ).withColumn("usable", F.col("components") >= F.lit(c.min_components))
+        ).withColumn("usable", F.col("components") >= F.lit(self.cfg.min_components))
 
     @cached_property
     def completeness(self) -> DataFrame:
@@ -347,62 +379,60 @@ class Study:
         )
 
     # -------------------------------------------------------------- selection
-    @cached_property
+    @_shared_step
     def ecg_candidates(self) -> DataFrame:
-        """One row per usable, non-paced ECG of a cohort patient, with its instant.
+        """One row per usable, non-paced ECG of a cohort patient and time, with its instant.
 
-        Only rows of cohort patients count towards an ECG's components.
+        Only rows of cohort patients count towards an ECG's components.  They are
+        read once: first reduced to a row per ECG and time, then added up per ECG.
         """
         c = self.cfg
-        e = semi_join(self.reg.ecg, self.cohort.select("PID"), ["PID"])
-        e = semi_join(e, self.completeness_of(e).filter("usable"), ["ECG_ID"])
-        e = anti_join(e, self.paced, ["ECG_ID"])
-        inst = local_to_instant(F.col("ECG_YMDHMS"), c.local_tz)
-        return e.select(
-            "PID", "ECG_ID", inst.alias("ECG_I"),
-        ).distinct().withColumn("ECG_D", instant_date(F.col("ECG_I"), c.date_tz))
+        rows = semi_join(self.reg.ecg.filter(F.col("ECG_ID").isNotNull()), self.cohort.select("PID"), ["PID"])
+        bits = {f"__bits{i}": b for i, b in enumerate(self._component_bits())}
+        seen = rows.groupBy("ECG_ID", "PID", "ECG_YMDHMS").agg(*[F.bit_or(b).alias(k) for k, b in bits.items()])
+        whole = Window.partitionBy("ECG_ID")
+        components = sum((F.bit_count(F.bit_or(k).over(whole)) for k in bits), F.lit(0))
+        usable = seen.withColumn("components", components).filter(F.col("components") >= F.lit(c.min_components))
+        return anti_join(usable, self.paced, ["ECG_ID"]).select(
+            "PID", "ECG_ID", local_to_instant(F.col("ECG_YMDHMS"), c.local_tz).alias("ECG_I"))
+
+    def ecg_windows(self, relabel_discharge: bool) -> DataFrame:
+        """The time windows in which each cohort patient's ECG may lie, by kind.
+
+        ``stay``: from the index date to discharge, for patients without an early
+        device.  ``before_device``: from the index date to the day of an early device,
+        if that is another day.  ``same_day``: the index date, if the device came then.
+        """
+        c = self.cfg
+        midnight = lambda day: local_to_instant(date_midnight(day), c.date_tz)
+        index, device = F.col("TAVI_YMD"), F.col("DEV_DATE")
+        out = relabel_as_local(F.col("TAVI_OUT"), c.local_tz) if relabel_discharge else F.col("TAVI_OUT")
+        window = lambda kind, applies, end: F.when(applies, F.struct(
+            F.lit(kind).alias("kind"), midnight(index).alias("since"), end.alias("until")))
+        early = F.col("GROUP") == "Early"
+        return self.cohort.select("PID", F.explode(F.array_compact(F.array(
+            window("stay", ~early, F.least(out, midnight(F.date_add(F.to_date(out), 1)))),
+            window("before_device", early & (device != index), midnight(F.date_add(device, 1))),
+            window("same_day", device == index, midnight(F.date_add(index, 1))),
+        ))).alias("w")).select("PID", "w.*").distinct()
 
     def chosen_ecgs(self, relabel_discharge: bool | None = None,
                     pick_not_early: str | None = None) -> DataFrame:
-        """The (PID, ECG_ID) chosen in each of the three windows."""
+        """The (PID, ECG_ID) chosen in each of the three kinds of window."""
         c = self.cfg
-        relabel = c.relabel_discharge if relabel_discharge is None else relabel_discharge
-        pick = pick_not_early or c.pick_not_early
-        rows = self.cohort.select("PID", "GROUP", "TAVI_YMD", "DEV_DATE", "TAVI_OUT").distinct()
-        d = relabel_as_local(F.col("TAVI_OUT"), c.local_tz) if relabel else F.col("TAVI_OUT")
-        rows = rows.withColumn("__D", d)
-
-        def branches(x, r):
-            ecg_d, ecg_i = x["ECG_D"], x["ECG_I"]
-            a = (
-                (r["GROUP"] != "Early")
-                & date_midnight(ecg_d).between(date_midnight(r["TAVI_YMD"]), r["__D"])
-                & (ecg_i < r["__D"])
-            )
-            b = (
-                (r["GROUP"] == "Early") & (r["DEV_DATE"] != r["TAVI_YMD"])
-                & ecg_d.between(r["TAVI_YMD"], r["DEV_DATE"])
-            )
-            cc = (r["DEV_DATE"] == r["TAVI_YMD"]) & (ecg_d == r["TAVI_YMD"])
-            return a, b, cc
-
-        cand = self.ecg_candidates
-        pairs = join_null_safe(cand, rows, ["PID"],
-                               residual=lambda x, r: _any(*branches(x, r)))
-        a, b, cc = branches(pairs, pairs)
-        tags = F.filter(
-            F.array(F.when(a, F.lit("a")), F.when(b, F.lit("b")), F.when(cc, F.lit("c"))),
-            lambda t: t.isNotNull(),
-        )
-        tagged = pairs.select("PID", "ECG_ID", "ECG_I", F.explode(tags).alias("branch")).distinct()
-        key = F.struct("ECG_I", "ECG_ID")
-        best = tagged.groupBy("PID", "branch").agg(
-            F.min(key).alias("__first"), F.max(key).alias("__last")
-        )
-        chosen = F.when(
-            (F.col("branch") == "a") & F.lit(pick == "latest"), F.col("__last")
-        ).otherwise(F.col("__first"))
-        return best.select("PID", chosen["ECG_ID"].alias("ECG_ID")).distinct()
+        windows = self.ecg_windows(c.relabel_discharge if relabel_discharge is None else relabel_discharge)
+        latest = (pick_not_early or c.pick_not_early) == "latest"
+        ecg = F.struct("ECG_I", "ECG_ID")
+
+        def chosen(some: DataFrame, pick: str) -> DataFrame:
+            found = pick_in_window(some, self.ecg_candidates, ["PID"], "since", "until", "ECG_I", "ECG_ID", pick)
+            best = F.min(ecg) if pick == "first" else F.max(ecg)
+            return found.groupBy("PID", "kind").agg(best["ECG_ID"].alias("ECG_ID")).select("PID", "ECG_ID")
+
+        if not latest:
+            return chosen(windows, "first").distinct()
+        stays = F.col("kind") == "stay"
+        return chosen(windows.filter(stays), "last").union(chosen(windows.filter(~stays), "first")).distinct()
 
     def selection(self, relabel_discharge: bool | None = None,
                   pick_not_early: str | None = None) -> DataFrame:
@@ -518,7 +548,9 @@ class Study:
         c = self.cfg
         rows = self.cohort.select("PID", "GROUP")
         rows = join_null_safe(rows, self.chosen_wide, ["PID"], "left")
-        flags = self.text_flags.drop("PID").withColumnRenamed("ECG_ID", "__FID")
+        # Only the chosen ECGs' lines are searched: the reduction moves below the aggregation.
+        flags = self.text_flags.join(self.chosen_wide.select("ECG_ID"), "ECG_ID", "left_semi") \
+            .drop("PID").withColumnRenamed("ECG_ID", "__FID")
         rows = rows.join(flags, rows["ECG_ID"] == flags["__FID"], "left").drop("__FID")
         hr = text_to_double(F.col(f"{WIDE_PREFIX}{c.npu_heart_rate}"))
         pr = text_to_double(F.col(f"{WIDE_PREFIX}{c.npu_pr}"))
@@ -613,9 +645,3 @@ class Study:
     def cohort_output(self) -> DataFrame:
         return _instant_out(self.cohort, "TAVI_OUT")
 
-
-def _any(*conds: Column) -> Column:
-    out = conds[0]
-    for cnd in conds[1:]:
-        out = out | cnd
-    return out
