@@ -50,6 +50,9 @@ from cohortlens.sources.storage import checkpoint_root
 WIDE_PREFIX = "x"
 
 
+#: Threshold and text flags of a chosen ECG.
+FINDINGS = ("Brady", "AVB", "BBB", "LBBB", "RBBB", "LAFB", "LPFB")
+
 #: The steps that a changed study may share with another, and the steps that each one reads.
 READS = {
     "stays": (), "paced": (), "text_flags": (), "index_patients": (),
@@ -64,6 +67,16 @@ READS = {
 }
 
 
+def index_age() -> Column:
+    """Age in years at the index date."""
+    return calendar_years(F.col("DOB"), F.col("TAVI_YMD"))
+
+
+def abnormal() -> Column:
+    """1 if bradycardia, AV block or bundle-branch block is found; an unmeasured PR counts as normal."""
+    return nullable_flag(F.col("Brady") + F.coalesce(F.col("AVB"), F.lit(0)) + F.col("BBB") >= 1)
+
+
 def _shared_step(build):
     """A cached step that a materialising study writes once to the checkpoint folder."""
 
@@ -504,18 +517,19 @@ class Study:
         out = indicator_pivot(self.exposed_classes, ["PID"], "class", levels)
         return out.select("PID", *[F.col(lv).cast("int").alias(lv) for lv in levels])
 
+    def male(self) -> Column:
+        """1 for men, 0 for women, null for any other or no sex."""
+        return F.when(F.col("SEX") == self.cfg.male_label, 1).when(F.col("SEX") == self.cfg.female_label, 0)
+
     # ----------------------------------------------------------------- tables
     @cached_property
     def baseline_rows(self) -> DataFrame:
         c = self.cfg
         labels = [lbl for lbl, _ in c.exposure_classes]
         rows = join_null_safe(self.cohort, self.exposure(), ["PID"], "left")
-        male = F.when(F.col("SEX") == c.male_label, F.lit(1)).when(
-            F.col("SEX") == c.female_label, F.lit(0))
         return rows.select(
             "PID", "GROUP", F.year("TAVI_YMD").alias("year"),
-            calendar_years(F.col("DOB"), F.col("TAVI_YMD")).alias("AGE"),
-            male.alias("MALE"),
+            index_age().alias("AGE"), self.male().alias("MALE"),
             *[F.coalesce(F.col(lbl), F.lit(0)).alias(lbl) for lbl in labels],
         )
 
@@ -542,28 +556,32 @@ class Study:
         return report_table(summary, "GROUP", self.BASELINE_NAMES,
                             [*c.groups, c.total_label], c.report_digits)
 
-    @_shared_step
-    def findings(self) -> DataFrame:
-        """Per cohort row: threshold flags of the chosen ECG and its text flags."""
+    @cached_property
+    def cohort_findings(self) -> DataFrame:
+        """Cohort rows with their chosen ECG: its measurements as numbers, its threshold and text flags."""
         c = self.cfg
-        rows = self.cohort.select("PID", "GROUP")
-        rows = join_null_safe(rows, self.chosen_wide, ["PID"], "left")
+        rows = join_null_safe(self.cohort, self.chosen_wide, ["PID"], "left")
         # Only the chosen ECGs' lines are searched: the reduction moves below the aggregation.
         flags = self.text_flags.join(self.chosen_wide.select("ECG_ID"), "ECG_ID", "left_semi") \
             .drop("PID").withColumnRenamed("ECG_ID", "__FID")
         rows = rows.join(flags, rows["ECG_ID"] == flags["__FID"], "left").drop("__FID")
-        hr = text_to_double(F.col(f"{WIDE_PREFIX}{c.npu_heart_rate}"))
-        pr = text_to_double(F.col(f"{WIDE_PREFIX}{c.npu_pr}"))
-        qrs = text_to_double(F.col(f"{WIDE_PREFIX}{c.npu_qrs}"))
+        number = lambda npu: text_to_double(F.col(f"{WIDE_PREFIX}{npu}"))
         has_ecg = F.col("ECG_ID").isNotNull()
         text_flag = lambda k: F.coalesce(F.col(k), F.when(has_ecg, F.lit(0))).cast("int").alias(k)
         return rows.select(
-            "PID", "GROUP", "ECG_ID",
-            nullable_flag(hr < F.lit(c.brady_below)).alias("Brady"),
-            nullable_flag(pr > F.lit(c.avb_above)).alias("AVB"),
-            nullable_flag(qrs > F.lit(c.bbb_above)).alias("BBB"),
-            text_flag("LBBB"), text_flag("RBBB"), text_flag("LAFB"), text_flag("LPFB"),
-        )
+            *self.cohort.columns, "ECG_ID", number(c.npu_heart_rate).alias("heart_rate"),
+            number(c.npu_pr).alias("PR"), number(c.npu_qrs).alias("QRS"),
+            *[text_flag(k) for k in ("LBBB", "RBBB", "LAFB", "LPFB")],
+        ).withColumns({
+            "Brady": nullable_flag(F.col("heart_rate") < F.lit(c.brady_below)),
+            "AVB": nullable_flag(F.col("PR") > F.lit(c.avb_above)),
+            "BBB": nullable_flag(F.col("QRS") > F.lit(c.bbb_above)),
+        })
+
+    @_shared_step
+    def findings(self) -> DataFrame:
+        """Per cohort row: threshold flags of the chosen ECG and its text flags."""
+        return self.cohort_findings.select("PID", "GROUP", "ECG_ID", *FINDINGS)
 
     FINDINGS_NAMES = ("miss", "n", "miss_frac", "brady", "frac_brad", "avb", "frac_avb",
                       "bbb", "frac_bbb", "lbbb", "frac_lbbb", "rbbb", "frac_rbbb",
@@ -595,9 +613,7 @@ class Study:
 
     @cached_property
     def abnormal_rows(self) -> DataFrame:
-        f = self.findings.filter(F.col("ECG_ID").isNotNull())
-        total = F.col("Brady") + F.coalesce(F.col("AVB"), F.lit(0)) + F.col("BBB")
-        return f.select("PID", "GROUP", nullable_flag(total >= 1).alias("ABN"))
+        return self.findings.filter(F.col("ECG_ID").isNotNull()).select("PID", "GROUP", abnormal().alias("ABN"))
 
     ABNORMAL_NAMES = ("abn", "n", "abn_frac", "norm", "norm_frac")
 
