@@ -71,6 +71,12 @@ def as_timestamp(instant: Column) -> Column:
     )
 
 
+def as_instant(timestamp: Column) -> Column:
+    """The UTC wall clock of a zoned ``timestamp``, whatever the session's zone."""
+    since = F.make_dt_interval(secs=(F.unix_micros(timestamp).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)"))
+    return F.lit("1970-01-01").cast("timestamp_ntz") + since
+
+
 def anniversary(date_col: Column, years) -> Column:
     """The date ``years`` calendar years after ``date_col``.
 

@@ -12,7 +12,7 @@ from cohortlens.functions.numeric import count_distinct_with_null, is_integer_te
 from cohortlens.plans._base import open_study
 from cohortlens.sources.registry import Registry, load_registry
 from cohortlens.sources.schemas import SOURCE_ORDER
-from cohortlens.sources.storage import job_folder, write_atomically
+from cohortlens.sources.storage import job_folder, write_version
 
 
 def _stack(parts: list[DataFrame]) -> DataFrame:
@@ -47,14 +47,13 @@ def registry_extract_load(spark: SparkSession, data_dir: str,
     and count rows and distinct patients of what was written.
 
     Tables go to ``out_dir`` (default: a new folder under the checkpoint root)
-    as Parquet, each written atomically.
+    as Parquet, each as the newest version in the folder of its name.
     """
     reg = load_registry(spark, data_dir)
     out = out_dir or job_folder(spark, "registry_extract_load")
     written = {}
     for name, df in canonical_tables(reg).items():
-        path = write_atomically(df, f"{out}/{name}")
-        written[name] = spark.read.parquet(path)
+        written[name] = spark.read.parquet(write_version(df, f"{out}/{name}"))
     return load_counts(written)
 
 
@@ -77,14 +76,9 @@ def profile_of(reg: Registry, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     e = reg.ecg
     interp = F.col("ECG_NPU") == cfg.npu_interpretation
     with_text = interp & F.col("ECG_TEXT").isNotNull()
-    ecg_id = F.struct("ECG_ID")
-    # A struct keeps a null ECG_ID countable; a null struct (row not
-    # qualifying) is not counted.
-    ecg_counts = e.agg(
-        F.count_distinct(ecg_id).alias("ecgs"),
-        F.count_distinct(F.when(interp, ecg_id)).alias("ecgs_interpreted"),
-        F.count_distinct(F.when(with_text, ecg_id)).alias("ecgs_interpreted_text"),
-    )
+    ecg_counts = e.groupBy("ECG_ID").agg(F.bool_or(interp).alias("interp"), F.bool_or(with_text).alias("text")).agg(
+        F.count(F.lit(1)).alias("ecgs"), F.count_if("interp").alias("ecgs_interpreted"),
+        F.count_if("text").alias("ecgs_interpreted_text"))
     names = ["ecgs", "ecgs_interpreted", "ecgs_interpreted_text"]
     parts.append(ecg_counts.unpivot([], names, "metric", "count")
                  .select("metric", F.col("count").cast("long"), no_time.alias("time")))
@@ -95,21 +89,28 @@ def profile_of(reg: Registry, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     return _stack(parts)
 
 
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """One row: all rows of ``df``, distinct rows, and distinct rows that occur more than once.
+
+    Rows are grouped by a hash first.  Only those that share theirs with another row
+    are compared in full, so free text is shuffled for them alone.
+    """
+    own = F.xxhash64(*df.columns)
+    hashes = df.groupBy(own.alias("__hash")).agg(F.count(F.lit(1)).alias("__k"))
+    shared = df.withColumn("__hash", own).join(hashes.filter("__k > 1").select("__hash"), "__hash", "left_semi")
+    counts = hashes.filter("__k = 1").select("__k").unionByName(
+        shared.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__k")).select("__k"))
+    return counts.agg(F.coalesce(F.sum("__k"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
+                      F.count_if(F.col("__k") > 1).alias("groups"))
+
+
 def duplicate_row_audit(spark: SparkSession, data_dir: str,
                         cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows, distinct rows, repeated rows and repeated groups per extract."""
     reg = load_registry(spark, data_dir)
-    parts = []
-    for name in SOURCE_ORDER:
-        df = reg.table(name)
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__k"))
-        parts.append(per_row.agg(
-            F.coalesce(F.sum("__k"), F.lit(0)).cast("long").alias("rows"),
-            F.count(F.lit(1)).alias("distinct_rows"),
-            F.count_if(F.col("__k") > 1).alias("groups"),
-        ).select(F.lit(name).alias("table"), "rows", "distinct_rows",
-                 (F.col("rows") - F.col("distinct_rows")).alias("repeated"), "groups"))
-    return _stack(parts)
+    return _stack([repeated_rows(reg.table(name)).select(
+        F.lit(name).alias("table"), "rows", "distinct_rows",
+        (F.col("rows") - F.col("distinct_rows")).alias("repeated"), "groups") for name in SOURCE_ORDER])
 
 
 def validation_rules(cfg: StudyConfig = DEFAULT_CONFIG) -> dict[str, dict[str, Column]]:
@@ -151,7 +152,8 @@ def raw_row_validation(spark: SparkSession, data_dir: str,
     """Failures per rule and extract; failing rows go to a quarantine table per source.
 
     Each quarantine table holds the failing rows unchanged plus ``rules``, the
-    names of the rules they fail.  The extracts themselves pass on unchanged.
+    names of the rules they fail; it is the newest version in ``<quarantine_dir>/<source>``
+    (``storage.current_version``).  The extracts themselves pass on unchanged.
     """
     reg = load_registry(spark, data_dir)
     out = quarantine_dir or job_folder(spark, "raw_row_validation")
@@ -162,7 +164,7 @@ def raw_row_validation(spark: SparkSession, data_dir: str,
             F.array(*[F.when(pred, F.lit(rule)) for rule, pred in rules.items()]),
             lambda r: r.isNotNull())
         flagged = df.withColumn("rules", failed)
-        write_atomically(flagged.filter(F.size("rules") > 0), f"{out}/{name}")
+        write_version(flagged.filter(F.size("rules") > 0), f"{out}/{name}")
         counts = df.agg(*[F.count_if(pred).alias(rule) for rule, pred in rules.items()])
         parts.append(counts.unpivot([], list(rules), "rule", "failures")
                      .select(F.lit(name).alias("table"), "rule",

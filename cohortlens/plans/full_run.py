@@ -14,9 +14,6 @@ Layout under the run folder::
 
 from __future__ import annotations
 
-import hashlib
-import time
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -24,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, StudyConfig
-from cohortlens.functions.time import as_timestamp
+from cohortlens.functions.time import as_instant
 from cohortlens.plans import audit, cohort
 from cohortlens.plans.study import Study
 from cohortlens.sources.registry import Registry, read_extract
 from cohortlens.sources.schemas import SOURCE_ORDER
-from cohortlens.sources.storage import HadoopFS, lasting_root
+from cohortlens.sources.storage import HadoopFS, current_version, lasting_folder, rows_written, write_version
 from cohortlens.sources.tsv import spread_arrays, tsv_writer_options
 
 
@@ -54,32 +51,18 @@ class RunFolder:
         self.fs = HadoopFS(spark)
 
     def current(self, step: str) -> str | None:
-        versions = sorted(
-            (n for n in self.fs.list_names(f"{self.root}/{step}") if n.startswith("v-")),
-            reverse=True)
-        for v in versions:
-            path = f"{self.root}/{step}/{v}"
-            if self.fs.exists(f"{path}/_SUCCESS"):
-                return path
-        return None
+        return current_version(self.spark, f"{self.root}/{step}")
 
     def stamp(self, path: str) -> int:
         return self.fs.mtime(f"{path}/_SUCCESS") if self.fs.exists(f"{path}/_SUCCESS") \
             else self.fs.mtime(path)
 
     def write(self, step: Step) -> str:
-        df = step.build()
-        path = f"{self.root}/{step.name}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        df, folder = step.build(), f"{self.root}/{step.name}"
         if step.fmt == "tsv":
             df = df.coalesce(1) if step.one_file else df
-            df.write.options(**tsv_writer_options()).csv(path)
-        else:
-            df.write.parquet(path)
-        return path
-
-
-def _run_key(data_dir: str, cfg: StudyConfig) -> str:
-    return hashlib.sha256(f"{data_dir.rstrip('/')}|{cfg!r}".encode()).hexdigest()[:16]
+            return write_version(df, folder, "csv", **tsv_writer_options())
+        return write_version(df, folder)
 
 
 def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG,
@@ -89,7 +72,7 @@ def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CON
     Returns the run folder and, per reported output, its table path and
     format (``parquet`` or ``tsv``).
     """
-    out = out_dir or f"{lasting_root(spark)}/cohortlens/study_full_run/{_run_key(data_dir, cfg)}"
+    out = out_dir or lasting_folder(spark, "study_full_run", data_dir.rstrip("/"), cfg)
     run = RunFolder(spark, out)
     raw = {name: f"{data_dir.rstrip('/')}/{name}.parquet" for name in SOURCE_ORDER}
     paths: dict[str, str] = {}
@@ -103,7 +86,7 @@ def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CON
     def study(**overrides: str) -> Study:
         # Steps here are written by the run itself, so the study does not
         # checkpoint them a second time.
-        return Study(canonical(), cfg, {k: table(v) for k, v in overrides.items()},
+        return Study(canonical(), cfg, {k: _with_instants(table(v)) for k, v in overrides.items()},
                      materialize=False)
 
     steps: list[Step] = []
@@ -122,7 +105,7 @@ def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CON
         Step("ecg_conduction_text_flags", ["canonical_ecg"], lambda: study().text_flags),
         Step("paced_ecg_detection", ["canonical_ecg"], lambda: study().paced),
         Step("tavi_index_episodes", ["canonical_population", "canonical_admissions"],
-             lambda: study().index_episodes),
+             lambda: study().index_episodes_output()),
         Step("device_code_dictionary", ["canonical_devices"],
              lambda: _dictionary(canonical().devices, "SKS", "DESCRIPTION"),
              fmt="tsv", reported=False),
@@ -130,16 +113,16 @@ def run_study(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CON
              lambda: _dictionary(canonical().ecg, "ECG_NPU", "COMP_NAME", "COMP_UNIT"),
              fmt="tsv", reported=False),
         Step("device_outcome_episodes", ["canonical_devices", "canonical_admissions"],
-             lambda: study().device_episodes),
+             lambda: study().device_episodes_output()),
         Step("device_episodes_tsv", ["device_outcome_episodes"],
-             lambda: spread_arrays(_zoned(table("device_outcome_episodes"), "DEV_IN", "DEV_OUT")),
+             lambda: spread_arrays(table("device_outcome_episodes")),
              fmt="tsv", reported=False, one_file=False),
         Step("study_cohort_baseline",
              ["tavi_index_episodes", "device_outcome_episodes", "paced_ecg_detection",
               "canonical_population"],
              lambda: study(index_episodes="tavi_index_episodes",
                            device_episodes="device_outcome_episodes",
-                           paced="paced_ecg_detection").cohort),
+                           paced="paced_ecg_detection").cohort_output()),
         Step("cohort_log",
              ["study_cohort_baseline", "tavi_index_episodes", "device_outcome_episodes",
               "paced_ecg_detection"],
@@ -189,8 +172,9 @@ def _dictionary(df: DataFrame, *cols: str) -> DataFrame:
     return df.select(*cols).distinct().orderBy(*[F.col(c).asc_nulls_last() for c in cols])
 
 
-def _zoned(df: DataFrame, *cols: str) -> DataFrame:
-    return df.withColumns({c: as_timestamp(F.col(c)) for c in cols})
+def _with_instants(df: DataFrame) -> DataFrame:
+    """Written tables hold zoned timestamps; the steps of a study reckon with instants."""
+    return df.withColumns({f.name: as_instant(F.col(f.name)) for f in df.schema.fields if f.dataType.typeName() == "timestamp"})
 
 
 def _exposure(s: Study) -> DataFrame:
@@ -214,15 +198,10 @@ def study_full_run(spark: SparkSession, data_dir: str,
     calling again after a stop resumes where the earlier call ended.
     """
     _, outputs = run_study(spark, data_dir, cfg)
-    parts = []
+    counts = []
     for name, (path, fmt) in outputs.items():
-        if fmt == "tsv":
-            df = spark.read.options(**tsv_writer_options()).csv(path)
-        else:
-            df = spark.read.parquet(path)
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(name).alias("output"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rows = rows_written(spark, path)
+        if rows is None:
+            rows = (spark.read.options(**tsv_writer_options()).csv(path) if fmt == "tsv" else spark.read.parquet(path)).count()
+        counts.append((name, rows))
+    return spark.createDataFrame(counts, "output string, rows long")

@@ -83,20 +83,11 @@ def ecg_measure_summary_by_group(spark: SparkSession, data_dir: str,
         "pr": f"{WIDE_PREFIX}{cfg.npu_pr}",
         "qrs": f"{WIDE_PREFIX}{cfg.npu_qrs}",
     }
-    long = rows.select(
-        "GROUP",
-        F.explode(F.array(*[
-            F.struct(F.lit(m).alias("measure"), text_to_double(F.col(c)).alias("v"))
-            for m, c in measures.items()
-        ])).alias("__m"),
-    ).select("GROUP", "__m.measure", "__m.v")
-    rolled = long.rollup("measure", "GROUP").agg(
-        F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd"),
-        F.min("v").alias("min"), F.max("v").alias("max"),
-        F.grouping("GROUP").alias("__total"), F.grouping("measure").alias("__all"),
-    ).filter(F.col("__all") == 0)
-    label = F.when(F.col("__total") == 1, F.lit(cfg.total_label)).otherwise(F.col("GROUP"))
-    return rolled.select(
-        label.alias("GROUP"), "measure", "n", "mean",
-        F.when(F.col("n") >= 2, F.col("sd")).alias("sd"), "min", "max",
-    )
+    value = {m: text_to_double(F.col(c)) for m, c in measures.items()}
+    summary = F.array(*[F.struct(
+        F.lit(m).alias("measure"), F.count(v).alias("n"), F.avg(v).alias("mean"),
+        F.when(F.count(v) >= 2, F.stddev_samp(v)).alias("sd"), F.min(v).alias("min"), F.max(v).alias("max"))
+        for m, v in value.items()]).alias("measures")
+    # Without a group there is one row at all times, even if no patient has an ECG.
+    overall = rows.agg(summary).select(F.lit(cfg.total_label).alias("GROUP"), "measures")
+    return rows.groupBy("GROUP").agg(summary).unionByName(overall).select("GROUP", F.inline("measures"))

@@ -10,10 +10,13 @@ on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
+import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -116,3 +119,36 @@ def write_atomically(df: DataFrame, path: str, fmt: str = "parquet", **options)
     staging = f"{path}.staging-{uuid.uuid4().hex}"
     df.write.format(fmt).options(**options).mode("errorifexists").save(staging)
     return path if not fs.exists(path) and fs.rename(staging, path) else staging
+
+
+def write_version(df: DataFrame, folder: str, fmt: str = "parquet", **options) -> str:
+    """Write ``df`` as the newest version of the table in ``folder`` and return its path.
+
+    Earlier versions stay.  A version counts once its write has committed, so a stop
+    never leaves a partial table in place of a complete one.  The rows are counted as
+    they are written, and an empty file beside the versions names the count.
+    """
+    version, seen = f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}", Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.format(fmt).options(**options).save(f"{folder}/{version}")
+    HadoopFS(df.sparkSession).touch(f"{folder}/_rows/{version}.{seen.get['rows']}")
+    return f"{folder}/{version}"
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """The path of the newest committed version in ``folder``."""
+    fs = HadoopFS(spark)
+    versions = sorted((n for n in fs.list_names(folder) if n.startswith("v-")), reverse=True)
+    return next((f"{folder}/{v}" for v in versions if fs.exists(f"{folder}/{v}/_SUCCESS")), None)
+
+
+def rows_written(spark: SparkSession, version: str) -> int | None:
+    """How many rows were counted while ``version`` was written; None if the writer stopped before it said so."""
+    folder, _, name = version.rpartition("/")
+    found = [n for n in HadoopFS(spark).list_names(f"{folder}/_rows") if n.startswith(f"{name}.")]
+    return int(found[0].rpartition(".")[2]) if found else None
+
+
+def lasting_folder(spark: SparkSession, job: str, *inputs: object) -> str:
+    """A folder for ``job`` over ``inputs`` that a later session finds again, so that a stopped job resumes."""
+    key = hashlib.sha256("|".join(map(str, inputs)).encode()).hexdigest()[:16]
+    return f"{lasting_root(spark)}/cohortlens/{job}/{key}"

@@ -1,18 +1,10 @@
-"""Restart-safe tables for ``foreachBatch`` sinks.
+"""A restart-safe table for ``foreachBatch`` sinks.
 
 Structured Streaming replays a micro-batch after a failure with the same
-offsets and the same epoch id.  The tables here make each epoch's effect
-happen exactly once:
-
-* ``SnapshotTable`` keeps one full version per committed epoch.  A batch reads
-  the latest version committed before its epoch, writes a new version to a
-  fresh folder, then creates the epoch's commit marker.  A replayed epoch that
-  already committed is skipped; one that did not recomputes from the same
-  base.  Readers only ever see committed versions.
-* ``AppendTable`` keeps one delta per committed epoch and reads the union of
-  all committed deltas, for sinks that only add rows.
-
-Markers are empty files created after their data; nothing is overwritten.
+offsets and the same epoch id.  The table keeps one delta per committed epoch, so
+each epoch's effect happens once, and reads as the union of all of them.  A delta
+counts once its marker exists, an empty file created after the data; nothing is
+overwritten.
 """
 
 from __future__ import annotations
@@ -53,28 +45,6 @@ class _EpochLog:
         return f"data/{name}"
 
 
-class SnapshotTable(_EpochLog):
-    """A table replaced as a whole by each committed epoch."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
-        super().__init__(spark, root)
-        self.schema = schema
-
-    def read(self, before: int | None = None) -> DataFrame:
-        commits = self.committed()
-        epochs = [e for e in commits if before is None or e < before]
-        if not epochs:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{commits[max(epochs)]}")
-
-    def apply(self, epoch: int, update: Callable[[DataFrame], DataFrame]) -> None:
-        """Commit ``update(previous version)`` as the version of ``epoch``."""
-        if self.is_committed(epoch):
-            return
-        new = update(self.read(before=epoch))
-        self.write_version(epoch, new.select(*self.schema.fieldNames()))
-
-
 class AppendTable(_EpochLog):
     """A table that grows by one committed delta per epoch."""
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from cohortlens.functions.numeric import is_integer_text
 from cohortlens.operators.report import report_table, summarise_with_total
 from cohortlens.operators.stats import chi_squared
+from cohortlens.plans import audit
 from cohortlens.sources.registry import EXTRACTS, read_extract
-from cohortlens.sources.storage import lasting_root, write_atomically
+from cohortlens.sources.storage import current_version, lasting_root, write_atomically
 
 
 def test_csv_extract_is_read_under_its_schema(spark, scratch_dir):
@@ -46,3 +47,16 @@ def test_a_second_write_keeps_the_first_and_returns_its_own_data(spark, scratch_
 
 def test_lasting_folder_is_the_configured_one(spark):
     assert lasting_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+
+
+def test_a_second_validation_is_the_current_one(spark, scratch_dir, data_root):
+    for folder in ("odd", "sf0.001"):
+        audit.raw_row_validation(spark, f"{data_root}/{folder}", quarantine_dir=f"{scratch_dir}/aside").collect()
+    rows = spark.read.parquet(current_version(spark, f"{scratch_dir}/aside/devices"))
+    devices = spark.read.parquet(f"{data_root}/sf0.001/devices.parquet")
+    assert rows.drop("rules").exceptAll(devices).count() == 0
+
+
+def test_repeated_rows_are_counted_where_hashes_and_nulls_meet(spark):
+    df = spark.createDataFrame([(None, "a"), ("a", None), (None, "a"), ("b", "c"), (None, None)], "x string, y string")
+    assert tuple(audit.repeated_rows(df).first()) == (5, 4, 1) and tuple(audit.repeated_rows(df.limit(0)).first()) == (0, 0, 0)

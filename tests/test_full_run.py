@@ -1,6 +1,7 @@
 """The full study run: outputs, resumption and agreement with the queries."""
 
-from cohortlens.plans import ecg, full_run, tables
+from cohortlens.plans import cohort, devices, ecg, full_run, index, tables
+from cohortlens.sources.storage import rows_written
 
 
 def test_full_run_resumes_without_rewriting(spark, data_root, scratch_dir):
@@ -25,3 +26,13 @@ def test_full_run_resumes_without_rewriting(spark, data_root, scratch_dir):
     header, *codes = [r["value"] for r in spark.read.text(written).collect()]
     assert header.split("\t") == ["ECG_NPU", "COMP_NAME", "COMP_UNIT"]
     assert len(codes) == ecg.ecg_component_dictionary(spark, data).count()
+
+
+def test_outputs_have_the_types_of_the_queries_and_counted_rows(spark, data_root, scratch_dir):
+    data = f"{data_root}/sf0.001"
+    _, outputs = full_run.run_study(spark, data, out_dir=f"{scratch_dir}/run")
+    for name, query in {"tavi_index_episodes": index.tavi_index_episodes, "study_cohort_baseline": cohort.study_cohort_baseline,
+                        "device_outcome_episodes": devices.device_outcome_episodes}.items():
+        written, direct = spark.read.parquet(outputs[name][0]), query(spark, data)
+        assert written.dtypes == direct.dtypes and written.exceptAll(direct).count() == 0
+        assert rows_written(spark, outputs[name][0]) == direct.count()

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cohortlens.functions.numeric import strict_sum, text_to_double
 from cohortlens.functions.text import conduction_flags, is_paced_text
 from cohortlens.functions.time import (
-    anniversary, calendar_years, days_between, instant_date, local_to_instant, relabel_as_local,
+    anniversary, as_instant, as_timestamp, calendar_years, days_between, instant_date, local_to_instant,
+    relabel_as_local,
 )
 
 
@@ -87,3 +88,8 @@ def test_text_numbers_and_strict_sum(spark):
     vals = spark.createDataFrame([(1,), (None,), (2,)], "x int")
     assert vals.agg(strict_sum(F.col("x")).alias("s")).first()["s"] is None
     assert vals.dropna().agg(strict_sum(F.col("x")).alias("s")).first()["s"] == 3
+
+
+def test_instants_survive_a_round_trip_through_timestamps(spark):
+    df = spark.sql("select explode(array(timestamp_ntz'2020-10-25 00:30:00.123456', timestamp_ntz'1950-07-01 12:00:00.5', null)) t")
+    assert all(r[0] == r[1] for r in df.select("t", as_instant(as_timestamp(F.col("t")))).collect())

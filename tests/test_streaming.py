@@ -8,7 +8,7 @@ from cohortlens.operators.episodes import merge_episodes
 from cohortlens.plans.index import episodes_of
 from cohortlens.sources.schemas import ADMISSIONS, ECG, MEDICATION
 from cohortlens.streaming import jobs
-from cohortlens.streaming.tables import AppendTable, SnapshotTable
+from cohortlens.streaming.tables import AppendTable
 
 
 def write_batches(spark, rows, schema, folder, n):
@@ -50,13 +50,33 @@ def test_admission_episodes_survive_stop_and_restart(spark, scratch_dir):
     jobs.run_admission_episodes(spark, src, state, ck).awaitTermination()
     write_batches(spark, STAYS[4:], ADMISSIONS, src, 2)
     jobs.run_admission_episodes(spark, src, state, ck).awaitTermination()
-    streamed = SnapshotTable(spark, f"{state}/episodes", jobs.EPISODES_SCHEMA).read()
+    streamed = jobs.episodes_table(spark, state)
     batch = episodes_of(spark.createDataFrame(STAYS, ADMISSIONS).distinct())
     assert final_episodes(spark, streamed) == final_episodes(spark, batch)
     assert ("c1", 1, 3) in final_episodes(spark, streamed)
 
 
-def test_incremental_merge_is_idempotent_under_replays(spark, scratch_dir):
+def test_incremental_merge_takes_a_row_once_over_stops_and_repeated_files(spark, scratch_dir):
+    src, out, ck = (f"{scratch_dir}/{n}" for n in ("src", "out", "ck"))
+    write_batches(spark, STAYS[:4], ADMISSIONS, src, 2)
+    jobs.run_admissions_merge(spark, src, out, ck).awaitTermination()
+    write_batches(spark, STAYS, ADMISSIONS, src, 3)
+    jobs.run_admissions_merge(spark, src, out, ck).awaitTermination()
+    got = spark.read.schema(ADMISSIONS).parquet(out)
+    assert got.exceptAll(spark.createDataFrame(STAYS, ADMISSIONS).distinct()).count() == 0 and got.count() == 6
+
+
+def test_a_later_session_resumes_the_same_run(spark, scratch_dir):
+    """The second call finds the first one's progress and reads no file again."""
+    write_batches(spark, ECG_ROWS, ECG, f"{scratch_dir}/ecg.parquet", 2)
+    first = jobs.ecg_stream_conduction_flags(spark, scratch_dir).collect()
+    folder = jobs._run_folder(spark, "ecg_stream_conduction_flags", f"{scratch_dir}/ecg.parquet")
+    batches = AppendTable(spark, f"{folder}/table", jobs.FLAGS_SCHEMA).committed()
+    assert sorted(jobs.ecg_stream_conduction_flags(spark, scratch_dir).collect()) == sorted(first)
+    assert AppendTable(spark, f"{folder}/table", jobs.FLAGS_SCHEMA).committed() == batches and len(batches) == 2
+
+
+def test_append_table_is_idempotent_under_replays(spark, scratch_dir):
     table = AppendTable(spark, f"{scratch_dir}/t", ADMISSIONS)
     batch = spark.createDataFrame(STAYS, ADMISSIONS)
     from cohortlens.streaming.jobs import _merge_new_rows
@@ -89,7 +109,7 @@ def test_stream_flags_and_paced_lines_equal_batch_after_restart(spark, scratch_d
     jobs.run_conduction_flags(spark, src, flags_root, flags_ck).awaitTermination()
     jobs.run_paced_detection(spark, src, paced_out, paced_ck).awaitTermination()
     flags = {r["ECG_ID"]: (r["LBBB"], r["RBBB"], r["LAFB"], r["LPFB"])
-             for r in SnapshotTable(spark, flags_root, jobs.FLAGS_SCHEMA).read().collect()}
+             for r in jobs.conduction_flags_table(spark, flags_root).collect()}
     assert flags == {"e1": (1, 0, 0, 0), "e3": (0, 0, 1, 0)}
     paced = spark.read.parquet(paced_out)
     assert sorted(r["ECG_ID"] for r in paced.collect()) == ["e2", "e2"]
@@ -112,7 +132,7 @@ def test_exposure_counts_do_not_double_count_after_restart(spark, scratch_dir):
     write_batches(spark, ORDERS[2:], MEDICATION, src, 2)
     jobs.run_exposure_counts(spark, src, root, ck).awaitTermination()
     got = {(r["CPR"], r["class"]): (r["orders"], r["first_order"], r["last_order"])
-           for r in SnapshotTable(spark, root, jobs.EXPOSURE_SCHEMA).read().collect()}
+           for r in jobs.exposure_counts_table(spark, root).collect()}
     assert got == {("c1", "BB"): (2, ts(1, 12), ts(1, 12)),
                    ("c1", "Digoxin"): (1, ts(3, 12), ts(3, 12)),
                    (None, "Amiodarone"): (1, None, None)}
