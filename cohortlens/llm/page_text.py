@@ -1,9 +1,14 @@
 """The main text of web pages, by wrappers learnt from pages of the same host.
 
 Pages of a host are aligned tree by tree: simple tree matching pairs the nodes
-that keep tag and order.  Paired nodes whose text stays the same are template;
-those whose text varies are slots.  The slots that hold most of the varying text
-are the host's main part.  Its blocks are the page's text.
+that keep label and order and have most in common below them.  Aligned places form
+the wrapper.  What most pages have in the same place is template; what varies is
+content.  Names of tags and classes are hints only: an article element counts if it
+holds most of what varies, and a name like "sidebar" silences an element unless the
+page's text is in it.
+
+Pages that share most of their text with another are copies of it.  They count as one
+page, so that an article does not become template by being repeated.
 """
 
 from __future__ import annotations
@@ -12,7 +17,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cached_property
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -27,7 +31,10 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
                     "span strike strong sub sup time tt u var wbr".split())
 _SILENT = frozenset("head script style noscript template nav footer aside form button select textarea iframe svg "
                     "dialog menu object".split())
+#: Silent elements that stand within a line, so that the text around them stays one block.
+_WITHIN = frozenset("script style noscript template button select textarea iframe svg object".split())
 _MAIN = frozenset(("article", "main"))
+_NEVER_SILENT = _MAIN | {"html", "body"}
 _CLOSES = {"p": frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr "
                           "main nav ol p pre section table ul".split()),
            "li": frozenset(("li",)), "dt": frozenset(("dt", "dd")), "dd": frozenset(("dt", "dd")),
@@ -37,25 +44,29 @@ _NOISE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments
                     r"menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|"
                     r"sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
+_DIGITS = re.compile(r"\d+")
 
 
-@dataclass
+@dataclass(eq=False)
 class Node:
     """An element; ``parts`` holds its texts and children in order."""
 
     tag: str
     name: str = ""
     silent: bool = False
+    named: bool = False  # silent by its name only
+    within: bool = False  # does not end the block around it
     parts: list = field(default_factory=list)
+    content: int = 0  # equal for nodes of one task that hold the same texts and elements
+    slot: Slot | None = None
 
-    @cached_property
-    def content(self) -> int:
-        """Equal for nodes of one task that hold the same texts and elements."""
-        return hash(tuple(p if isinstance(p, str) else (p.tag, p.content) for p in self.parts if p))
+    @property
+    def label(self) -> tuple[str, str]:
+        return self.tag, _DIGITS.sub("", self.name)
 
     @property
     def children(self) -> list[Node]:
-        return [p for p in self.parts if isinstance(p, Node)]
+        return [p for p in self.parts if isinstance(p, Node) and not p.silent]
 
 
 class _Tree(HTMLParser):
@@ -65,22 +76,26 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
         self.open = [self.root]
+        self.nodes = [self.root]
 
     def handle_starttag(self, tag, attrs):
         given = dict(attrs)
         name = f"{given.get('class') or ''} {given.get('id') or ''} {given.get('role') or ''}".strip()
-        noise = bool(name and _NOISE.search(name)) or "hidden" in given
-        if tag in _INLINE and not noise:
-            if tag in ("br", "img", "wbr"):
-                self.open[-1].parts.append(" " if tag == "br" else "")
+        hidden = "hidden" in given
+        named = tag not in _NEVER_SILENT and bool(name and _NOISE.search(name))
+        inline = tag in _INLINE
+        if inline and not named and not hidden and not self.open[-1].within:
+            if tag == "br":
+                self.open[-1].parts.append(" ")
             return
         if tag in ("html", "body") and tag in (n.tag for n in self.open):
             return
         while len(self.open) > 1 and tag in _CLOSES.get(self.open[-1].tag, ()):
             self.open.pop()
-        header = tag == "header" and not any(n.tag in _MAIN for n in self.open)
-        node = Node(tag, name, tag in _SILENT or noise or header)
+        silent = hidden or tag in _SILENT or (tag == "header" and not any(n.tag in _MAIN for n in self.open))
+        node = Node(tag, name, silent or named, named and not silent, inline or tag in _WITHIN)
         self.open[-1].parts.append(node)
+        self.nodes.append(node)
         if tag not in _VOID:
             self.open.append(node)
 
@@ -90,129 +105,208 @@ class _Tree(HTMLParser):
             self.open.pop()
 
     def handle_endtag(self, tag):
+        if tag in _INLINE and not self.open[-1].within:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
                 del self.open[i:]
                 return
-            if tag in _INLINE:
-                return
 
     def handle_data(self, data):
         self.open[-1].parts.append(data)
 
 
 def parse(html: str | None) -> Node:
+    """The tree of a page, in which elements are silent that hold none of its text."""
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    # A name silences nothing that holds the page's heading or all of its text.
+    heading: set[int] = set()
+    for node in reversed(tree.nodes):
+        if node.tag in ("h1", "main") or any(id(p) in heading for p in node.parts):
+            heading.add(id(node))
+            node.silent &= not node.named
+    while not any(True for _ in blocks(tree.root)):
+        named = next((n for n in tree.nodes if n.silent and n.named), None)
+        if named is None:
+            break
+        named.silent = False
+    for node in reversed(tree.nodes):
+        node.content = hash(tuple(p if isinstance(p, str) else (p.tag, p.content) for p in node.parts if p))
     return tree.root
 
 
-def blocks(node: Node, skip: frozenset[int] = frozenset()) -> Iterator[str]:
-    """The texts of a node's blocks in page order, without silent nodes and those in ``skip``."""
-    if node.silent or id(node) in skip:
-        return
+def blocks(node: Node, skip: frozenset[int] = frozenset()) -> Iterator[tuple[str, Node]]:
+    """The texts of a node's blocks in page order, each with the node that ends it.
+
+    Silent nodes and those in ``skip`` are left out.
+    """
     run: list[str] = []
-    for part in [*node.parts, None]:
+    todo: list[tuple[object, Node]] = [(node, node)]
+    while todo:
+        part, owner = todo.pop()
         if isinstance(part, str):
             run.append(part)
-        else:
+            continue
+        if part is None or not part.within:
             text = _SPACE.sub(" ", "".join(run)).strip()
-            if text:
-                yield text
             run = []
-            if part is not None:
-                yield from blocks(part, skip)
+            if text:
+                yield text, owner
+        if part is not None and not part.silent and id(part) not in skip:
+            todo.append((None, part))
+            todo += [(p, part) for p in reversed(part.parts)]
 
 
-@dataclass
+@dataclass(eq=False)
 class Slot:
-    """A node of a wrapper: what the aligned nodes of its pages held."""
+    """A place of the wrapper: the pages that have it, and how many of them hold each content in it."""
 
-    tag: str
-    name: str
-    texts: Counter = field(default_factory=Counter)
+    label: tuple[str, str]
+    pages: int = 0
+    contents: Counter = field(default_factory=Counter)
     children: list[Slot] = field(default_factory=list)
 
-
-def match(a: list, b: list) -> list[tuple[int, int]]:
-    """Simple tree matching of two child lists: the order-keeping pairs of alike nodes with most nodes below."""
-    if [(x.tag, x.name) for x in a] == [(x.tag, x.name) for x in b]:
-        return [(i, i) for i in range(len(a))]
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    alike = lambda x, y: (x.tag, x.name) == (y.tag, y.name) and 1 + _size(x, y)
-    for i in range(len(a) - 1, -1, -1):
-        for j in range(len(b) - 1, -1, -1):
-            best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + alike(a[i], b[j]))
-    pairs, i, j = [], 0, 0
-    while i < len(a) and j < len(b):
-        if best[i][j] == best[i + 1][j]:
-            i += 1
-        elif best[i][j] == best[i][j + 1]:
-            j += 1
-        else:
-            pairs.append((i, j))
-            i, j = i + 1, j + 1
-    return pairs
-
-
-def _size(a, b) -> int:
-    """Nodes that two alike nodes have in common below them."""
-    x, y = a.children, b.children
-    return sum(1 + _size(x[i], y[j]) for i, j in match(x, y)) if x and y else 0
-
-
-def _outer(node: Node) -> list[Node]:
-    """The children that the wrapper follows: not silent ones, and nothing inside an article."""
-    return [] if node.tag in _MAIN else [c for c in node.children if not c.silent]
-
-
-def align(slot: Slot, node: Node, count: bool = True) -> Iterator[tuple[Slot, Node]]:
-    """Pairs of slots and page nodes; with ``count`` the wrapper learns from the page."""
-    if count:
-        slot.texts[node.content] += 1
-    yield slot, node
-    kids = _outer(node)
-    pairs = dict((j, i) for i, j in match(slot.children, kids))
-    if count:
-        merged, at = [], 0
+    def is_template(self, node: Node) -> bool:
+        """Whether at least three pages, and most of those that have this place, hold the content of ``node`` in it."""
+        n = self.contents[node.content]
+        return n >= 3 and 2 * n > self.pages
+
+
+class Matcher:
+    """Simple tree matching of a wrapper and a page; each pair of nodes is compared once."""
+
+    def __init__(self) -> None:
+        self._common: dict[tuple[int, int], int] = {}
+
+    def pairs(self, a: list, b: list) -> list[tuple[int, int]]:
+        """The order-keeping pairs of alike nodes with most nodes in common below."""
+        left, right, end = [x.label for x in a], [x.label for x in b], 0
+        lo = next((i for i, (x, y) in enumerate(zip(left, right)) if x != y), min(len(a), len(b)))
+        while end < min(len(a), len(b)) - lo and left[-1 - end] == right[-1 - end]:
+            end += 1
+        n, m = len(a) - lo - end, len(b) - lo - end
+        out = [(i, i) for i in range(lo)]
+        if n and m:
+            best = [[0] * (m + 1) for _ in range(n + 1)]
+            for i in range(n - 1, -1, -1):
+                for j in range(m - 1, -1, -1):
+                    alike = left[lo + i] == right[lo + j] and 1 + self.common(a[lo + i], b[lo + j])
+                    best[i][j] = max(best[i + 1][j], best[i][j + 1], alike and best[i + 1][j + 1] + alike)
+            i = j = 0
+            while i < n and j < m:
+                if best[i][j] == best[i + 1][j]:
+                    i += 1
+                elif best[i][j] == best[i][j + 1]:
+                    j += 1
+                else:
+                    out.append((lo + i, lo + j))
+                    i, j = i + 1, j + 1
+        return out + [(len(a) - k, len(b) - k) for k in range(end, 0, -1)]
+
+    def common(self, a: object, b: object) -> int:
+        """Nodes that two alike nodes have in common below them, the lowest levels first."""
+        known, todo = self._common, [(a, b)]
+        while todo:
+            x, y = todo[-1]
+            key = (id(x), id(y))
+            if key in known:
+                todo.pop()
+                continue
+            left, right = x.children, y.children
+            open_pairs = [(p, q) for p in left for q in right if p.label == q.label and (id(p), id(q)) not in known]
+            if open_pairs:
+                todo += open_pairs
+                continue
+            known[key] = sum(1 + known[id(left[i]), id(right[j])] for i, j in self.pairs(left, right))
+            todo.pop()
+        return known[id(a), id(b)]
+
+
+def add_page(wrapper: Slot, page: Node, counts: bool) -> None:
+    """Aligns a page with the wrapper, which grows by the places that it lacks; ``counts`` is false for copies."""
+    matcher, todo = Matcher(), [(wrapper, page)]
+    while todo:
+        slot, node = todo.pop()
+        node.slot = slot
+        kids = node.children
+        if counts:
+            slot.pages += 1
+            slot.contents.update({k.content for k in kids})
+        if not kids:
+            continue
+        place = {j: slot.children[i] for i, j in matcher.pairs(slot.children, kids)}
+        merged, after = [], 0
         for j, kid in enumerate(kids):
-            if j in pairs:
-                merged += slot.children[at:pairs[j] + 1]
-                at = pairs[j] + 1
+            if j in place:
+                upto = slot.children.index(place[j], after) + 1
+                merged += slot.children[after:upto]
+                after = upto
             else:
-                merged.append(Slot(kid.tag, kid.name))
-                pairs[j] = None
-            pairs[j] = merged[-1]
-        slot.children = merged + slot.children[at:]
-    else:
-        pairs = {j: slot.children[i] for j, i in pairs.items()}
-    for j, inner in pairs.items():
-        yield from align(inner, kids[j], count)
+                place[j] = Slot(kid.label)
+                merged.append(place[j])
+        slot.children = merged + slot.children[after:]
+        todo += [(place[j], kid) for j, kid in enumerate(kids)]
 
 
-def induce(pages: list[Node]) -> Slot:
-    """The wrapper of some pages of a host."""
-    wrapper = Slot("html", "")
+def originals(pages: list[Node]) -> list[bool]:
+    """For each page whether it shares at most half of its text with each original before it."""
+    known: list[dict[str, int]] = []
+    out = []
     for page in pages:
-        for _ in align(wrapper, page):
-            pass
+        texts = {text: len(text) for text, _ in blocks(page)}
+        size = sum(texts.values())
+        copy = any(2 * sum(texts[t] for t in texts.keys() & other.keys()) > size for other in known)
+        out.append(not copy)
+        if not copy:
+            known.append(texts)
+    return out
+
+
+def induce(pages: list[Node]) -> Slot:
+    """The wrapper of some pages of a host; every node then knows its place."""
+    wrapper = Slot(("html", ""))
+    for page, original in zip(pages, originals(pages)):
+        add_page(wrapper, page, original)
     return wrapper
 
 
-def main_text(page: Node, wrapper: Slot) -> str:
-    """The text of the page's nodes in the wrapper's article slots, or else in all varying slots.
+def main_texts(pages: list[Node]) -> list[str]:
+    """The content of pages that share a wrapper.
 
-    Text that at least three pages have in the same slot, and most of those that
-    have the slot, is template; it is left out unless all of the page is.
+    If article elements hold most of it on these pages, the rest of a page is left
+    out, unless the page has more text in places that few others have.
     """
-    pairs = list(align(wrapper, page, False))
-    articles = [node for slot, node in pairs if slot.tag in _MAIN]
-    if articles:
-        return "\n".join(text for node in articles for text in blocks(node))
-    same = frozenset(id(node) for slot, node in pairs
-                     if (n := slot.texts[node.content]) >= 3 and 2 * n > slot.texts.total())
-    return "\n".join(blocks(page, same)) or "\n".join(blocks(page))
+    wrapper = induce(pages)
+    shares, found = [0, 0], []
+    for page in pages:
+        template, articles, todo = set(), [], [(page, False)]
+        inside: set[int] = set()
+        while todo:
+            node, within = todo.pop()
+            if node.tag in _MAIN and not within:
+                articles.append(node)
+                within = True
+            if within:
+                inside.add(id(node))
+            for kid in reversed(node.children):
+                if node.slot.is_template(kid):
+                    template.add(id(kid))
+                else:
+                    todo.append((kid, within))
+        texts = list(blocks(page, frozenset(template)))
+        in_articles = sum(len(t) for t, owner in texts if id(owner) in inside)
+        elsewhere = sum(len(t) for t, owner in texts if id(owner) not in inside)
+        rare = sum(len(t) for t, owner in texts if id(owner) not in inside and 2 * owner.slot.pages <= wrapper.pages)
+        shares = [shares[0] + in_articles, shares[1] + elsewhere]
+        found.append((page, texts, inside, in_articles, rare))
+    out = []
+    for page, texts, inside, in_articles, rare in found:
+        if in_articles and shares[0] >= shares[1] and in_articles >= rare:
+            texts = [(t, owner) for t, owner in texts if id(owner) in inside]
+        out.append("\n".join(t for t, _ in texts or blocks(page)))
+    return out
 
 
 def extract(pages: DataFrame, together: int = 64) -> DataFrame:
@@ -228,10 +322,9 @@ def extract(pages: DataFrame, together: int = 64) -> DataFrame:
     schema = "page_id long, url string, main_text string"
 
     def run(group: pa.Table) -> pa.Table:
-        trees = [parse(h.as_py()) for h in group.column("html")]
-        wrapper = induce(trees)
+        texts = main_texts([parse(h.as_py()) for h in group.column("html")])
         return pa.table({"page_id": group.column("page_id"), "url": group.column("url"),
-                         "main_text": pa.array([main_text(t, wrapper) for t in trees], pa.string())})
+                         "main_text": pa.array(texts, pa.string())})
 
     return pages.withColumn("host", host).join(sent_if_small(sizes), "host") \
         .withColumn("part", F.pmod(F.xxhash64("page_id", "url"), "groups")).repartition("host", "part") \
