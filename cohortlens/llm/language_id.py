@@ -8,7 +8,6 @@ probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from cohortlens.sources.storage import checkpoint_root
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -66,7 +64,7 @@ class Model:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest label and its probability; ``und`` and 0 for a text without a letter."""
-        if not self.labels or not text or not _LETTER.search(text):
+        if not self.labels or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         found, counts = ngrams(text, self.settings)
         p = softmax(self.vector(found, counts) @ self.weights[found] / self.temperature)
@@ -143,11 +141,11 @@ def fit(labelled: DataFrame, settings: Settings = Settings()) -> Model:
         for batch in batches:
             pairs = [ngrams(t.as_py(), settings) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("lang"), pa.array([p[0] for p in pairs], pa.list_(pa.int64())),
-                 pa.array([p[1] for p in pairs], pa.list_(pa.int64()))], ["lang", "at", "counts"])
+                [batch.column("lang"), pa.array([p[0].astype(np.int32) for p in pairs], pa.list_(pa.int32())),
+                 pa.array([p[1].astype(np.int32) for p in pairs], pa.list_(pa.int32()))], ["lang", "at", "counts"])
 
     sample = labelled.filter(rank < limit).orderBy("doc_id").select("text", "lang") \
-        .mapInArrow(vectors, "lang string, at array<long>, counts array<long>").toArrow()
+        .mapInArrow(vectors, "lang string, at array<int>, counts array<int>").toArrow()
     blank = Model(settings, labels, idf, np.zeros((settings.buckets, 0)), 1.0)
     rows = []
     for lang, at, counts in zip(*(sample.column(c) for c in ("lang", "at", "counts"))):

@@ -79,13 +79,13 @@ def learn(rated: DataFrame, grades: int, sample: int = SAMPLE) -> Grader:
         for batch in batches:
             found = [vector(t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([f[0] for f in found], pa.list_(pa.int64())),
-                 pa.array([f[1] for f in found], pa.list_(pa.float64())), batch.column("grade")],
+                [pa.array([f[0].astype(np.int32) for f in found], pa.list_(pa.int32())),
+                 pa.array([f[1].astype(np.float32) for f in found], pa.list_(pa.float32())), batch.column("grade")],
                 ["at", "values", "grade"])
 
     rated = rated.select("doc_id", "text", F.col("grade").cast("long").alias("grade")).dropna(subset=["text", "grade"])
     found = sampled(rated, sample).orderBy("doc_id").select("text", "grade") \
-        .mapInArrow(vectors, "at array<long>, values array<double>, grade long").toArrow()
+        .mapInArrow(vectors, "at array<int>, values array<float>, grade long").toArrow()
     return fit([(a.values.to_numpy(), v.values.to_numpy(), g.as_py()) for a, v, g in
                 zip(*(found.column(c) for c in ("at", "values", "grade")))], grades)
 

@@ -1,10 +1,12 @@
 """Finding secrets in texts: fixed patterns, and a small network for the rest.
 
 The patterns find assignments to telling names, access keys and long hex runs.
-Every other long token is a candidate.  A character-level convolutional network
-scores it together with its surroundings.  The network learns from labelled
-findings; its scores are calibrated on findings left out, and the threshold is
-the highest that still finds the wanted share of secrets.
+Every other token of 20 characters, or of 12 with a digit, is a candidate.  A
+character-level convolutional network scores it together with its surroundings.
+What the patterns find are known secrets; other candidates are not known to be
+clean, so those that a first network takes for secrets are left out before the final
+one is trained.  Scores are calibrated on findings left out, and the threshold
+is the highest that still finds the wanted share of secrets.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +30,15 @@ _ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x2
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _NAMES = ("passw", "secret", "token", "api")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{20,}")
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?:(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{12,}|[A-Za-z0-9+/_.=-]{20,})")
 _WIDTH, _BEFORE = 96, 32
+#: A long candidate is seen through several windows, each this much further on.
+_STRIDE = 32
+_BATCH = 512
+_LOWER, _DIGIT = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+_ALPHABETS = (_DIGIT + "abcdef", _DIGIT + "ABCDEF", _DIGIT + _LOWER, _DIGIT + _LOWER.upper(), _DIGIT + _LOWER + _LOWER.upper(),
+              _DIGIT + _LOWER + _LOWER.upper() + "+/")
+_REDRAWN = 2
 
 Span = tuple[int, int, int]
 
@@ -58,15 +68,22 @@ _CLASS = _classes()
 _INPUTS = 14
 
 
-def window(text: str, start: int, end: int) -> np.ndarray:
-    """Character classes around a candidate; its own characters are marked in the last place."""
-    low = start - _BEFORE
+def window(text: str, start: int, end: int, shift: int = 0) -> np.ndarray:
+    """Character classes around a candidate from ``shift`` on; the candidate's own are marked."""
+    low = start + shift - _BEFORE
     part = text[max(0, low):low + _WIDTH]
     points = np.minimum(np.frombuffer(part.encode("utf-32-le", "replace"), np.uint32), 128)
     out = np.full(_WIDTH, 12)
     at = max(0, -low)
     out[at:at + len(points)] = _CLASS[points]
-    return np.where((np.arange(_WIDTH) >= _BEFORE) & (np.arange(_WIDTH) < _BEFORE + end - start), out + 100, out)
+    place = np.arange(_WIDTH) + low
+    return np.where((place >= start) & (place < end), out + 100, out)
+
+
+def windows_of(text: str, start: int, end: int) -> Iterator[np.ndarray]:
+    """Overlapping windows that show all of a candidate."""
+    for shift in range(0, max(1, end - start - (_WIDTH - _BEFORE) + _STRIDE), _STRIDE):
+        yield window(text, start, end, shift)
 
 
 def _encode(windows: np.ndarray) -> np.ndarray:
@@ -95,11 +112,9 @@ class Network:
         return flat, np.maximum(flat @ self.filters + self.bias, 0)
 
     def score(self, windows: np.ndarray) -> np.ndarray:
-        """Uncalibrated scores."""
-        if not len(windows):
-            return np.zeros(0)
-        peak = self._hidden(windows)[1].max(1)
-        return peak @ self.out[:-1] + self.out[-1]
+        """Uncalibrated scores, some windows at a time."""
+        peaks = [self._hidden(windows[i:i + _BATCH])[1].max(1) for i in range(0, len(windows), _BATCH)]
+        return np.concatenate(peaks) @ self.out[:-1] + self.out[-1] if peaks else np.zeros(0)
 
     def probability(self, windows: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.scale[0] * self.score(windows) + self.scale[1])))
@@ -144,10 +159,17 @@ def train(windows: np.ndarray, secret: np.ndarray, recall: float = 0.98, filters
         a, b = a - 0.1 * ((p - truth) * raw).mean(), b - 0.1 * (p - truth).mean()
     net.scale = (float(a), float(b))
     found = np.sort(net.probability(windows[apart])[truth])
-    net.threshold = max(0.5, float(found[int((1 - recall) * len(found))]))
+    net.threshold = float(found[int((1 - recall) * len(found))])
     return net
 
 
+def learn(windows: np.ndarray, matched: np.ndarray) -> Network:
+    """Trains on findings of the patterns and on other candidates, of which some may be secrets too."""
+    first = train(windows, matched)
+    clean = ~matched & (first.probability(windows) < max(0.5, first.threshold))
+    return train(windows[matched | clean], matched[matched | clean])
+
+
 def candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
     """Long tokens that do not overlap a known span."""
     return [m.span() for m in _CANDIDATE.finditer(text)
@@ -160,17 +182,27 @@ def find_secrets(text: str, net: Network) -> tuple[list[Span], list[Span]]:
     more = candidates(text, base)
     if not more:
         return base, base
-    sure = np.concatenate([net.probability(np.array([window(text, *c) for c in more[i:i + 256]]))
-                           for i in range(0, len(more), 256)]) >= net.threshold
-    return base, sorted(base + [(s, 3, e) for (s, e), ok in zip(more, sure) if ok])
+    best = np.zeros(len(more))
+    seen = ((i, w) for i, span in enumerate(more) for w in windows_of(text, *span))
+    while some := list(islice(seen, _BATCH)):
+        np.maximum.at(best, [i for i, _ in some], net.probability(np.array([w for _, w in some])))
+    return base, sorted(base + [(s, 3, e) for (s, e), p in zip(more, best) if p >= net.threshold])
+
+
+def redrawn(text: str, start: int, end: int, rng: np.random.Generator) -> tuple[str, int, int]:
+    """The text with another secret in place of a token: random characters of another alphabet, in up to three parts."""
+    alphabet = list(_ALPHABETS[rng.integers(len(_ALPHABETS))])
+    parts = ["".join(rng.choice(alphabet, rng.integers(12, 49))) for _ in range(rng.choice([1, 1, 1, 2, 3]))]
+    value = str(rng.choice(list("._-"))).join(parts) + "=" * int(rng.choice([0, 0, 0, 1, 2]))
+    return text[:start] + value + text[end:], start, start + len(value)
 
 
 def labelled_findings(docs: DataFrame, sample: int, per_text: int = 20) -> tuple[np.ndarray, np.ndarray]:
     """Windows of long tokens of about ``sample`` texts each with and without a pattern match.
 
-    Tokens inside a match count as secrets.  Half of these lose what stands
-    before them, so that a secret is also known by itself.  A text gives its
-    first ``per_text`` long tokens at most.  Repeated rows count once.
+    Tokens inside a match count as secrets.  The patterns know few kinds of secrets and
+    telling places, so ``_REDRAWN`` others are also put in the place of each token.  A text
+    gives its first ``per_text`` long tokens at most.  Repeated rows count once.
     """
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,14 +211,15 @@ def labelled_findings(docs: DataFrame, sample: int, per_text: int = 20) -> tuple
                 known = pattern_spans(text)
                 for m in list(_CANDIDATE.finditer(text))[:per_text]:
                     inside = any(s < m.end() and m.start() < e for s, _, e in known)
-                    w = window(text, *m.span())
-                    if inside and m.start() % 2:
-                        w[:_BEFORE] = 12
-                    at.append(i)
-                    out.append(w.tolist())
-                    secret.append(inside)
+                    rng = np.random.default_rng(m.start())
+                    cases = [(text, *m.span())]
+                    cases += [redrawn(text, *m.span(), rng) for _ in range(_REDRAWN)]
+                    for k, case in enumerate(cases):
+                        at.append(i)
+                        out.append(window(*case).tolist())
+                        secret.append(inside or k > 0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("rank").take(pa.array(at, pa.int64())), pa.array(out, pa.list_(pa.int64())),
+                [batch.column("rank").take(pa.array(at, pa.int64())), pa.array(out, pa.list_(pa.int16())),
                  pa.array(secret, pa.bool_())], ["rank", "w", "secret"])
 
     checkpoint_root(docs.sparkSession)
@@ -198,9 +231,9 @@ def labelled_findings(docs: DataFrame, sample: int, per_text: int = 20) -> tuple
     share = F.when(F.col("match"), sample / max(1, sizes.get(True, 0))).otherwise(sample / max(1, sizes.get(False, 0)))
     chosen = marked.filter(F.pmod("rank", F.lit(1 << 30)) / float(1 << 30) < share).select("rank")
     rows = docs.join(sent_if_small(chosen), "rank", "left_semi").dropDuplicates(["rank"]).select("rank", "text") \
-        .mapInArrow(windows, "rank long, w array<long>, secret boolean").toArrow().sort_by("rank")
-    found = np.array(rows.column("w").to_pylist(), np.int64).reshape(-1, _WIDTH)
-    return found, np.array(rows.column("secret").to_pylist(), bool)
+        .mapInArrow(windows, "rank long, w array<short>, secret boolean").toArrow().sort_by("rank")
+    found = rows.column("w").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, _WIDTH)
+    return found, rows.column("secret").to_numpy().astype(bool)
 
 
 def scan(text: Column, net: Network) -> Column:
@@ -236,7 +269,7 @@ def scan_documents(spark: SparkSession, data_dir: str, sample: int = 1500) -> Da
     """The secrets of every document; the network learns from about ``2 * sample`` texts."""
     checkpoint_root(spark)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    net = train(*labelled_findings(docs, sample))
+    net = learn(*labelled_findings(docs, sample))
     found = docs.select("doc_id", scan(F.col("text"), net).alias("found")).select("doc_id", "found.base", "found.spans")
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     names = F.lit(list(KINDS))
