@@ -18,17 +18,26 @@ NEAR_DUPLICATE = jaccard_join.Similarity(words=5, over=80, under=100)
 
 def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Leaves out the documents that ``found`` names by ``doc_id`` and ``text_hash``."""
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id"))
-                     & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash")), "left_anti")
+    found = found.select("doc_id", "text_hash").distinct()
+    return docs.alias("d").join(found.alias("f"), F.col("d.doc_id").eqNullSafe(F.col("f.doc_id"))
+                                & (F.xxhash64(F.coalesce("d.text", F.lit(""))) == F.col("f.text_hash")), "left_anti")
+
+
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    while name.lower() in (c.lower() for c in docs.columns):
+        name += "_"
+    return name
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps documents whose language is recognised; those without a letter go."""
-    model = language_id.fit(docs)
-    return docs.withColumn("_language", language_id.predict(F.col("text"), model)) \
-        .filter((F.col("_language.lang") != language_id.UNKNOWN) & (F.col("_language.score") >= LEAST_SURE)) \
-        .drop("_language")
+    """Keeps documents whose language is recognised; those without a letter go.
+
+    Repeated rows stay, and an empty table stays empty.
+    """
+    model, found = language_id.fit(docs), _unused(docs, "language")
+    return docs.withColumn(found, language_id.predict(F.col("text"), model)) \
+        .filter((F.col(f"{found}.lang") != language_id.UNKNOWN) & (F.col(f"{found}.score") >= LEAST_SURE)).drop(found)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,21 +55,23 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replaces the secrets in all texts."""
-    net = secret_scan.train(*secret_scan.labelled_findings(docs, 1500))
-    clean = F.coalesce("_found.clean", "text")
-    return docs.withColumn("_found", secret_scan.scan(F.col("text"), net)) \
-        .withColumns({"text": clean, "n_chars": F.length(clean).cast("long")}).drop("_found")
+    """Replaces the secrets in all texts; repeated rows stay."""
+    net, found = secret_scan.learn(*secret_scan.labelled_findings(docs, 1500)), _unused(docs, "found")
+    clean = F.coalesce(f"{found}.clean", "text")
+    return docs.withColumn(found, secret_scan.scan(F.col("text"), net)) \
+        .withColumns({"text": clean, "n_chars": F.length(clean).cast("long")}).drop(found)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents of the mix with ``taken``, the words it takes, and their ``first_slot``.
 
-    Rows that share an id are counted together.
+    Rows that share an id are counted together.  Columns that have these names already are replaced.
     """
-    taken = mixing.mix(docs)[1].groupBy(F.col("doc_id").alias("_id")).agg(
+    docs = docs.drop("taken", "first_slot")
+    key = _unused(docs, "id")
+    taken = mixing.mix(docs)[1].groupBy(F.col("doc_id").alias(key)).agg(
         F.sum(F.col("last") - F.col("first")).alias("taken"), F.min("slot").alias("first_slot"))
-    return docs.drop("taken", "first_slot").join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col(key))).drop(key)
 
 
 STAGES = [
