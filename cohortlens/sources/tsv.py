@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 TSV_OPTIONS = {
-    "sep": "\t", "header": "true", "nullValue": "NA", "emptyValue": "",
-    "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX",
+    "sep": "\t", "header": "true", "nullValue": "NA", "escape": '"',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "dateFormat": "yyyy-MM-dd",
 }
 
@@ -17,8 +17,11 @@ def tsv_writer_options() -> dict[str, str]:
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read tab-separated text with a header under a declared schema."""
-    return spark.read.options(**TSV_OPTIONS).schema(schema).csv(path)
+    """Read tab-separated text with a header under a declared schema.
+
+    Quoted text may hold line breaks, so each file is read by one task.
+    """
+    return spark.read.options(**TSV_OPTIONS, multiLine=True).schema(schema).csv(path)
 
 
 def spread_arrays(df: DataFrame) -> DataFrame:

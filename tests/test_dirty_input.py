@@ -12,6 +12,7 @@ from cohortlens.operators.stats import chi_squared
 from cohortlens.plans import audit
 from cohortlens.sources.registry import EXTRACTS, read_extract
 from cohortlens.sources.storage import current_version, lasting_root, write_atomically
+from cohortlens.sources.tsv import read_tsv, tsv_writer_options
 
 
 def test_csv_extract_is_read_under_its_schema(spark, scratch_dir):
@@ -60,3 +61,10 @@ def test_a_second_validation_is_the_current_one(spark, scratch_dir, data_root):
 def test_repeated_rows_are_counted_where_hashes_and_nulls_meet(spark):
     df = spark.createDataFrame([(None, "a"), ("a", None), (None, "a"), ("b", "c"), (None, None)], "x string, y string")
     assert tuple(audit.repeated_rows(df).first()) == (5, 4, 1) and tuple(audit.repeated_rows(df.limit(0)).first()) == (0, 0, 0)
+
+
+def test_tsv_round_trip(spark, scratch_dir):
+    rows = [(1, "two\nlines\tand \"quotes\""), (2, ""), (3, None), (None, " padded "), (5, "back\\slash")]
+    df = spark.createDataFrame(rows, "n int, t string")
+    df.write.options(**tsv_writer_options()).csv(f"{scratch_dir}/t")
+    assert {tuple(r) for r in read_tsv(spark, f"{scratch_dir}/t", df.schema).collect()} == set(rows)
