@@ -7,7 +7,7 @@ content.  Names of tags and classes are hints only: an article element counts if
 holds most of what varies, and a name like "sidebar" silences an element unless the
 page's text is in it.
 
-Pages that share most of their text with another are copies of it.  They count as one
+Pages that share most of their blocks and text with another are copies of it.  They count as one
 page, so that an article does not become template by being repeated.
 """
 
@@ -251,13 +251,14 @@ def add_page(wrapper: Slot, page: Node, counts: bool) -> None:
 
 
 def originals(pages: list[Node]) -> list[bool]:
-    """For each page whether it shares at most half of its text with each original before it."""
+    """For each page whether it is no copy: a copy shares most of its blocks and of its text with one before it."""
     known: list[dict[str, int]] = []
     out = []
     for page in pages:
         texts = {text: len(text) for text, _ in blocks(page)}
         size = sum(texts.values())
-        copy = any(2 * sum(texts[t] for t in texts.keys() & other.keys()) > size for other in known)
+        shared = (texts.keys() & other.keys() for other in known)
+        copy = any(2 * len(same) > len(texts) and 2 * sum(texts[t] for t in same) > size for same in shared)
         out.append(not copy)
         if not copy:
             known.append(texts)
