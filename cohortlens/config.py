@@ -86,6 +86,12 @@ class StudyConfig:
         ("BB", "C07"), ("Digoxin", "C01AA05"), ("Amiodarone", "C01BD01"),
     )
     lookback_years: int = 1
+    # Drug orders up to this many days apart are one treatment period.
+    treatment_gap_days: int = 30
+
+    # A paced patient is compared with this many others, born at most so many days apart.
+    matched_controls: int = 4
+    matched_birth_days: int = 730
 
     # Report groups, in column order, and the label of the total column.
     groups: tuple[str, ...] = ("Early", "Late", "None")

@@ -42,6 +42,16 @@ def wall_date(col: Column) -> Column:
     return F.to_date(col)
 
 
+def written_date(text: Column) -> Column:
+    """The date of a time written like ``31-12-2020 23:59``.
+
+    Null for text of any other form and for a day or time that does not exist.
+    """
+    form = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]\z"
+    parts = [F.substring(text, start, length) for start, length in ((7, 4), (4, 2), (1, 2))]
+    return F.when(text.rlike(form), F.concat_ws("-", *parts).try_cast("date"))
+
+
 def date_midnight(date_col: Column) -> Column:
     """A date taken as its UTC midnight, comparable with instants."""
     return date_col.cast("timestamp_ntz")

@@ -123,3 +123,26 @@ def merge_episodes(df: DataFrame, by, start: str, end: str, gap_hours: float,
     if count_name:
         aggs.append(F.count(F.lit(1)).alias(count_name))
     return marked.groupBy(*by, episode_name).agg(*aggs)
+
+
+def merge_day_spans(df: DataFrame, by, first: str, last: str, gap_days: int,
+                    number: str = "period", count_name: str = "spans") -> DataFrame:
+    """Join spans of whole days (``first`` to ``last``, both included) into periods per ``by`` group.
+
+    A span belongs to the running period if it starts at most ``gap_days`` after the
+    latest ``last`` so far.  One row per period: its number from 1, its days, the
+    number of its spans, and ``covered``, the days on which any of them runs.
+
+    Spans that start on one day are first reduced to a row, so a group never has
+    more rows in a task than there are days, however many spans it holds.
+    """
+    by = list(by)
+    days = df.groupBy(*by, first).agg(F.max(last).alias(last), F.count(F.lit(1)).alias(count_name))
+    in_order = Window.partitionBy(*by).orderBy(first)
+    days = days.withColumn("__so_far", F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    opens = F.coalesce(F.datediff(first, "__so_far") > gap_days, F.lit(True)).cast("int")
+    new_days = F.greatest(F.datediff(last, F.greatest(F.date_sub(first, 1), "__so_far")), F.lit(0))
+    return days.withColumns({number: F.sum(opens).over(in_order).cast("int"), "__new": new_days}) \
+        .groupBy(*by, number).agg(
+            F.min(first).alias(first), F.max(last).alias(last), F.sum(count_name).alias(count_name),
+            F.sum("__new").cast("int").alias("covered"))

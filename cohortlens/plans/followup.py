@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, StudyConfig
-from cohortlens.functions.time import days_between, instant_date, local_to_instant, wall_date
-from cohortlens.operators.joins import join_null_safe
+from cohortlens.functions.time import days_between, instant_date, local_to_instant
+from cohortlens.operators.joins import interval_join, join_null_safe
 from cohortlens.plans._base import open_study
+from cohortlens.sources.storage import checkpoint_root
 
 
 def device_days_after_discharge_by_group(spark: SparkSession, data_dir: str,
@@ -42,9 +43,8 @@ def survival_by_pacing_group(spark: SparkSession, data_dir: str,
     index date are left out.
     """
     s = open_study(spark, data_dir, cfg)
-    end = s.reg.population.select(F.max(wall_date(F.col("PROC_YMD")))).scalar()
     rows = s.cohort.filter(F.col("DOD").isNull() | (F.col("DOD") >= F.col("TAVI_YMD"))) \
-        .withColumn("end", end).withColumn("died", F.coalesce(F.col("DOD") <= F.col("end"), F.lit(False)))
+        .withColumn("end", s.observation_end).withColumn("died", F.coalesce(F.col("DOD") <= F.col("end"), F.lit(False)))
     days = rows.select(
         F.explode(F.array("GROUP", F.lit(cfg.total_label))).alias("GROUP"),
         F.datediff(F.when(F.col("died"), F.col("DOD")).otherwise(F.col("end")), "TAVI_YMD").alias("day"), "died") \
@@ -88,4 +88,103 @@ def cohort_patient_timeline(spark: SparkSession, data_dir: str,
         "PID", "CPR", "kind", "time", "code", F.datediff("date", "TAVI_YMD").alias("day")).distinct()
 
 
-__all__ = ["device_days_after_discharge_by_group", "survival_by_pacing_group", "cohort_patient_timeline"]
+def pacemaker_risk_by_valve_type(spark: SparkSession, data_dir: str,
+                                 cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Cumulative incidence of a first device after transcatheter and after surgical valve replacement.
+
+    Death competes with a device: who dies first can no longer get one.  One row per
+    valve type and day with an event (Aalen-Johansen estimate).  Patients with a
+    device or a death before the procedure are left out.
+    """
+    s = open_study(spark, data_dir, cfg)
+    valve = F.when(F.col("AVR_SKS").contains(cfg.tavi_code), "TAVI").otherwise("surgical")
+    subjects = s.first_procedures().filter("CPR is not null and AVR_SKS is not null and YMD is not null") \
+        .select("CPR", "YMD", valve.alias("valve")) \
+        .join(s.kept_devices.groupBy("CPR").agg(F.min("DEV_DATE").alias("device")), "CPR", "left") \
+        .join(s.reg.population.groupBy("CPR").agg(F.min("DOD").alias("death")), "CPR", "left") \
+        .withColumn("end", s.observation_end) \
+        .filter("coalesce(device >= YMD, true) and coalesce(death >= YMD, true)")
+    last = F.least("device", "death", "end")
+    days = subjects.select("valve", F.datediff(last, "YMD").alias("day"),
+                           F.coalesce(F.col("device") == last, F.lit(False)).alias("device"),
+                           F.coalesce(F.col("death") == last, F.lit(False)).alias("death")) \
+        .groupBy("valve", "day").agg(F.count(F.lit(1)).alias("subjects"), F.count_if("device").alias("devices"),
+                                     F.count_if(F.col("death") & ~F.col("device")).alias("deaths"))
+    by_day = Window.partitionBy("valve").orderBy("day")
+    free = F.product(1 - (F.col("devices") + F.col("deaths")) / F.col("at_risk"))
+    return days.withColumn("at_risk", F.sum("subjects").over(by_day.rowsBetween(0, Window.unboundedFollowing))) \
+        .filter("devices + deaths > 0") \
+        .withColumn("free", F.coalesce(free.over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0))) \
+        .select("valve", "day", "at_risk", "devices", "deaths",
+                F.sum(F.col("devices") / F.col("at_risk") * F.col("free")).over(by_day).alias("risk"))
+
+
+def nearest_births(cases: DataFrame, others: DataFrame, k: int, most_days: int) -> DataFrame:
+    """For each case the ``k`` others of equal sex born nearest to it who are still comparable on its day.
+
+    ``cases`` and ``others`` hold (PID, SEX, DOB); a case has a ``day`` and an other the
+    ``last`` day on which it is comparable.  Births lie at most ``most_days`` apart; ties
+    go to the smaller PID.  Returns (PID, member, rank).
+
+    Of the others with equal sex, birth date and last day only the first ``k + 1`` can
+    ever be chosen, which bounds their table by the calendar.  The search starts among
+    close births and widens only for cases that have not found ``k`` there, so its
+    work grows with the number of cases and not with its square.
+    """
+    checkpoint_root(cases.sparkSession)
+    latest = cases.select(F.max("day")).scalar()
+    one_day = Window.partitionBy("SEX", "DOB", "last").orderBy("PID")
+    others = others.withColumn("last", F.least("last", latest)).withColumn("n", F.row_number().over(one_day)) \
+        .filter(F.col("n") <= k + 1).select("SEX", F.col("DOB").alias("born"), F.col("PID").alias("member"), "last").checkpoint()
+    found, radius = [], max(most_days // 64, 1)
+    while True:
+        radius = min(radius, most_days)
+        spans = cases.select("PID", "SEX", "DOB", "day", F.date_sub("DOB", radius).alias("since"),
+                             F.date_add("DOB", radius).alias("until"))
+        near = interval_join(others, spans, ["SEX"], "born", "since", "until", 2 * radius + 1) \
+            .filter("last >= day and member != PID")
+        order = Window.partitionBy("PID").orderBy(F.abs(F.datediff("born", "DOB")), "member")
+        ranked = near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k) \
+            .select("PID", "member", "rank")
+        if radius == most_days:
+            return reduce(DataFrame.unionByName, found, ranked)
+        ranked = ranked.checkpoint()
+        done = ranked.filter(F.col("rank") == k).select("PID")
+        found.append(ranked.join(done, "PID", "left_semi"))
+        cases = cases.join(done, "PID", "left_anti")
+        radius *= 8
+
+
+def matched_pacing_survival(spark: SparkSession, data_dir: str,
+                            cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Follow-up of each patient paced after the index procedure beside comparable patients not yet paced.
+
+    Everyone is followed from as many days after the own index date as the paced
+    patient waited for the device, so that nobody gains the time that one must
+    survive to be paced.  Rank 0 is the paced patient; controls leave when paced.
+    Patients with conflicting cohort rows, or without birth date or sex, are left out.
+    """
+    s = open_study(spark, data_dir, cfg)
+    row = F.struct("TAVI_YMD", "GROUP", "DEV_DATE", "DOB", "DOD", "SEX")
+    after = lambda day: F.datediff(day, "TAVI_YMD")
+    subjects = s.cohort.filter("PID is not null").groupBy("PID").agg(F.min(row).alias("row"), F.max(row).alias("other")) \
+        .filter("row <=> other").select("PID", "row.*") \
+        .filter("TAVI_YMD is not null and DOB is not null and SEX is not null") \
+        .withColumn("end", s.observation_end) \
+        .select("PID", "SEX", "DOB", "GROUP", after("DEV_DATE").alias("device"), after("DOD").alias("death"), after("end").alias("end"))
+    checkpoint_root(spark)
+    subjects = subjects.withColumn("known", F.least("death", "end")).checkpoint()
+    cases = subjects.filter(F.col("GROUP").isin("Early", "Late") & (F.col("device") <= F.col("known"))) \
+        .withColumn("day", F.col("device"))
+    others = subjects.withColumn("last", F.least("known", F.col("device") - 1))
+    matched = nearest_births(cases.select("PID", "SEX", "DOB", "day"), others.select("PID", "SEX", "DOB", "last"),
+                             cfg.matched_controls, cfg.matched_birth_days)
+    members = cases.select("PID", F.lit(0).alias("rank"), F.col("PID").alias("member"), "day").unionByName(
+        matched.join(cases.select("PID", "day"), "PID"))
+    until = F.when(F.col("rank") == 0, F.col("known")).otherwise(F.least("known", "device"))
+    return members.join(subjects.select(F.col("PID").alias("member"), "device", "death", "known"), "member").select(
+        "PID", "rank", "member", "day", (until - F.col("day")).alias("days"),
+        F.coalesce((F.col("death") == until).cast("int"), F.lit(0)).alias("died"))
+
+
+__all__ = ["pacemaker_risk_by_valve_type", "matched_pacing_survival", "device_days_after_discharge_by_group", "survival_by_pacing_group", "cohort_patient_timeline"]

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, StudyConfig
-from cohortlens.functions.time import as_timestamp, calendar_years, instant_date
+from cohortlens.functions.rows import row_digest
+from cohortlens.functions.time import as_timestamp, calendar_years, instant_date, wall_date, written_date
+from cohortlens.operators.episodes import merge_day_spans
 from cohortlens.plans._base import open_study
 
 
@@ -67,7 +69,27 @@ def medication_class_counts_by_year(spark: SparkSession, data_dir: str,
     )
 
 
+def medication_treatment_periods(spark: SparkSession, data_dir: str,
+                                 cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Continuous treatment of each patient with each drug class, to see who was on a drug at any date.
+
+    An order runs from the day of its start (else of the order) to the day of its stop;
+    without a stop, or with one before the start, it covers its first day only.  Orders
+    up to ``cfg.treatment_gap_days`` apart are one period.
+    """
+    m = open_study(spark, data_dir, cfg).reg.medication
+    first = F.coalesce(written_date(F.col("START")), wall_date(F.col("ORD_DATE")))
+    orders = m.filter("CPR is not null and ATC_CODE is not null") \
+        .select("CPR", "ATC_CODE", first.alias("first_day"), written_date(F.col("STOP")).alias("stop"),
+                row_digest(m).alias("row")) \
+        .filter("first_day is not null").distinct()
+    spans = orders.select("CPR", "ATC_CODE", "first_day", F.greatest("first_day", "stop").alias("last_day"))
+    return merge_day_spans(spans, ["CPR", "ATC_CODE"], "first_day", "last_day", cfg.treatment_gap_days,
+                           count_name="orders")
+
+
 __all__ = [
+    "medication_treatment_periods",
     "cardiovascular_medication_orders", "medication_lookback_orders",
     "prior_medication_exposure", "medication_class_counts_by_year", "exposure_by_group_and_year",
 ]

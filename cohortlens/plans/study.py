@@ -144,16 +144,25 @@ class Study:
         })
 
     # ------------------------------------------------------------------ index
-    def _index_patients(self, local_dates: bool) -> DataFrame:
+    def first_procedures(self, local_dates: bool = False) -> DataFrame:
+        """Per CPR, the first valve procedure of any kind with its date ``YMD``."""
         c = self.cfg
         pop = self.reg.population.select("PID", "CPR", "PROC_YMD", "AVR_SKS")
         first = first_per_key(pop, ["CPR"], ["PROC_YMD", "AVR_SKS", "PID"])
-        kept = first.filter(F.col("AVR_SKS").contains(c.tavi_code))
         if local_dates:
             ymd = wall_date(F.col("PROC_YMD"))
         else:
             ymd = instant_date(local_to_instant(F.col("PROC_YMD"), c.local_tz), c.date_tz)
-        return kept.select("PID", "CPR", ymd.alias("TAVI_YMD"))
+        return first.select("PID", "CPR", "AVR_SKS", ymd.alias("YMD"))
+
+    @cached_property
+    def observation_end(self) -> Column:
+        """The day of the last recorded procedure, after which nothing is known of anyone."""
+        return self.reg.population.select(F.max(wall_date(F.col("PROC_YMD")))).scalar()
+
+    def _index_patients(self, local_dates: bool) -> DataFrame:
+        return self.first_procedures(local_dates).filter(F.col("AVR_SKS").contains(self.cfg.tavi_code)) \
+            .select("PID", "CPR", F.col("YMD").alias("TAVI_YMD"))
 
     @cached_property
     def index_patients(self) -> DataFrame:
@@ -196,13 +205,15 @@ class Study:
         return self._index_episodes(index, stays, gap_from or self.cfg.gap_from)
 
     # ---------------------------------------------------------------- devices
+    @cached_property
+    def kept_devices(self) -> DataFrame:
+        """Device rows other than loop recorders and temporary pacing."""
+        return self.reg.devices.filter(in_families(F.col("SKS"), exclude=self.cfg.device_excluded_prefixes))
+
     @cached_property
     def device_bundles(self) -> DataFrame:
         """Kept device codes bundled per (PID, CPR, DEV_DATE), sorted."""
-        d = self.reg.devices.filter(
-            in_families(F.col("SKS"), exclude=self.cfg.device_excluded_prefixes)
-        )
-        return d.groupBy("PID", "CPR", "DEV_DATE").agg(
+        return self.kept_devices.groupBy("PID", "CPR", "DEV_DATE").agg(
             F.array_sort(F.collect_list("SKS")).alias("PROCS"),
         )
 

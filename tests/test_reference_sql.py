@@ -5,13 +5,13 @@ The dirty copy holds nulls, repeated rows and repeated keys.
 
 import pytest
 
-from cohortlens.plans import audit, cohort, devices, ecg, index, medication, tables
+from cohortlens.plans import audit, cohort, devices, ecg, followup, index, medication, tables
 from cohortlens.plans.reference import load_all
 from cohortlens.streaming import jobs
 from compare import diff, duck_rows, duckdb_connection, spark_rows
 
 QUERIES = {}
-for module in (audit, cohort, devices, ecg, index, medication, tables, jobs):
+for module in (audit, cohort, devices, ecg, followup, index, medication, tables, jobs):
     for name in dir(module):
         QUERIES.setdefault(name, getattr(module, name))
 
