@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, StudyConfig
 from cohortlens.operators.joins import join_null_safe
+from cohortlens.operators.prediction import cross_fitted_risk, reading_traits
 from cohortlens.operators.regression import logistic_regression
 from cohortlens.plans._base import open_study
-from cohortlens.plans.study import FINDINGS, abnormal, index_age
+from cohortlens.plans.study import FINDINGS, Study, abnormal, index_age
 from cohortlens.sources.storage import job_folder, write_atomically
 
 #: The session setting that holds the secret of exported pseudonyms.
@@ -77,3 +78,27 @@ def cohort_analysis_export(spark: SparkSession, data_dir: str, cfg: StudyConfig
         *(F.coalesce(c, F.lit(0)).alias(c) for c in classes), "heart_rate", "PR", "QRS", *FINDINGS)
     written = write_atomically(rows.orderBy(*rows.columns), out or f"{job_folder(spark, 'cohort_export')}/cohort")
     return spark.read.parquet(written)
+
+
+def pacemaker_readings(s: Study) -> DataFrame:
+    """All that a prediction may use, as (PID, name, text): chosen ECGs, age, sex and prior medication."""
+    chosen = s.chosen_wide.select("PID", "ECG_ID").filter("PID is not null")
+    components = join_null_safe(s.reg.ecg.select("PID", "ECG_ID", "ECG_NPU", "ECG_TEXT"), chosen, ["PID", "ECG_ID"], "left_semi") \
+        .select("PID", F.col("ECG_NPU").cast("string").alias("name"), F.col("ECG_TEXT").alias("text"))
+    of_patient = lambda name, text: s.cohort.select("PID", F.lit(name).alias("name"), text.cast("string").alias("text"))
+    return components.unionByName(of_patient("age", F.floor(index_age()))).unionByName(of_patient("sex", F.col("SEX"))) \
+        .unionByName(s.exposed_classes.select("PID", F.lit("drug").alias("name"), F.col("class").alias("text"))).distinct()
+
+
+def pacemaker_prediction(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each patient's risk of an early or late pacemaker, predicted from the ECG after the valve procedure.
+
+    To tell who can safely leave hospital early.  The risk comes from a model fitted to
+    other patients; it is null if all have the same outcome.
+    """
+    s = open_study(spark, data_dir, cfg)
+    paced = s.cohort.filter(F.col("GROUP").isin("Early", "Late")).select("PID", F.lit(1).alias("paced")).distinct()
+    patients = s.chosen_wide.select("PID").filter("PID is not null").distinct().join(paced, "PID", "left") \
+        .join(reading_traits(pacemaker_readings(s), "PID"), "PID", "left") \
+        .select("PID", F.coalesce("paced", F.lit(0)).alias("paced"), "traits")
+    return cross_fitted_risk(patients, "PID", "paced").select("PID", "paced", "risk")
