@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, StudyConfig
 from cohortlens.functions.numeric import count_distinct_with_null
+from cohortlens.functions.rows import row_digest
 from cohortlens.operators.joins import join_null_safe
 from cohortlens.plans._base import open_study
 from cohortlens.plans.study import Study
+from cohortlens.sources.schemas import SOURCE_ORDER
+from cohortlens.sources.storage import write_atomically
+from cohortlens.sources.tsv import EXACT_OPTIONS, read_tsv
 
 
 def cohort_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -75,3 +79,46 @@ def study_setting_sensitivity(spark: SparkSession, data_dir: str,
     return rows.groupBy("setting").agg(
         *counts("early", "late", "none", "patients", "changed", "n", "abnormal"),
         F.max("statistic").alias("statistic"), F.max("p_value").alias("p_value"))
+
+
+def run_tables(study: Study) -> dict[str, DataFrame]:
+    """The tables by which two runs of the study are compared: its extracts, patient tables and reports."""
+    extracts = {name: study.reg.stays if name == "admissions" else study.reg.table(name) for name in SOURCE_ORDER}
+    return extracts | {
+        "study_cohort_baseline": study.cohort_output(), "index_ecg_selection": study.chosen_wide,
+        "prior_medication_exposure": study.exposure(), "baseline_characteristics_table": study.baseline_table,
+        "abnormal_ecg_table": study.abnormal_table}
+
+
+def _by_name(df: DataFrame) -> DataFrame:
+    return df.select(*sorted(df.columns))
+
+
+def save_as_text(tables: dict[str, DataFrame], folder: str) -> str:
+    """Save each table as tab-separated text under ``folder``, its columns in order of name."""
+    for name, df in tables.items():
+        write_atomically(_by_name(df), f"{folder}/{name}", "csv", **EXACT_OPTIONS)
+    return folder
+
+
+def compare_with_saved(fresh: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Per table, its saved rows, its fresh rows, and how many of them pair off as equal.
+
+    ``folder`` holds the same tables as ``save_as_text`` wrote them.  Null, empty text
+    and ``NA`` are equal, since the text cannot tell them apart.
+    """
+    def counted(df: DataFrame, side: str) -> DataFrame:
+        plain = df.select(*(F.when(~F.col(f.name).isin("", "NA"), F.col(f.name)).alias(f.name)
+                            if f.dataType.typeName() == "string" else f.name for f in df.schema.fields))
+        return plain.groupBy(row_digest(plain).alias("row")).agg(F.count(F.lit(1)).alias(side))
+
+    def compared(name: str, df: DataFrame) -> DataFrame:
+        df = _by_name(df)
+        saved = read_tsv(df.sparkSession, f"{folder}/{name}", df.schema, exact=True)
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+        return counted(saved, "saved").join(counted(df, "fresh"), "row", "full").agg(
+            total("saved").alias("saved"), total("fresh").alias("fresh"),
+            total(F.when(F.col("saved").isNotNull() & F.col("fresh").isNotNull(), F.least("saved", "fresh"))).alias("equal")) \
+            .select(F.lit(name).alias("table"), "saved", "fresh", "equal")
+
+    return reduce(DataFrame.unionByName, (compared(name, df) for name, df in fresh.items()))

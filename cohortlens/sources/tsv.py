@@ -11,17 +11,23 @@ TSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "dateFormat": "yyyy-MM-dd",
 }
 
+#: The same format with nothing rounded off: times keep their microseconds, text its carriage returns.
+EXACT_OPTIONS = TSV_OPTIONS | {
+    "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def tsv_writer_options() -> dict[str, str]:
     return dict(TSV_OPTIONS)
 
 
-def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_tsv(spark: SparkSession, path: str, schema: StructType, exact: bool = False) -> DataFrame:
     """Read tab-separated text with a header under a declared schema.
 
-    Quoted text may hold line breaks, so each file is read by one task.
+    Quoted text may hold line breaks, so each file is read by one task.  ``exact`` is for
+    files written with ``EXACT_OPTIONS``.
     """
-    return spark.read.options(**TSV_OPTIONS, multiLine=True).schema(schema).csv(path)
+    return spark.read.options(**(EXACT_OPTIONS if exact else TSV_OPTIONS), multiLine=True).schema(schema).csv(path)
 
 
 def spread_arrays(df: DataFrame) -> DataFrame:
