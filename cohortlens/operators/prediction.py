@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import text_to_double
-from cohortlens.sources.storage import checkpoint_root
+from cohortlens.sources.storage import checkpoint_root, job_folder
 
 #: Phrases of up to this many words are told apart.
 PHRASE_WORDS = 3
@@ -65,12 +65,16 @@ def cross_fitted_risk(df: DataFrame, key: str, outcome: str, folds: int = 5, wid
                                predictionCol="__class", family="binomial", maxIter=steps, regParam=penalty, elasticNetParam=sparse,
                                standardization=False)
 
+    folder = job_folder(df.sparkSession, "risk_models")
+
     def predicted(fold: int) -> DataFrame:
         own = F.col("__fold") == fold
         others = {v for f, limits in seen.items() if f != fold for v in limits}
         if len(others) == 1:
             return rows.filter(own).withColumn("risk", F.lit(others.pop()))
-        fitted = model.fit(rows.filter(~own)).transform(rows.filter(own))
+        # A fitted model holds on to its session, which tasks cannot receive once rows were counted by an Observation.
+        model.fit(rows.filter(~own)).save(f"{folder}/{fold}")
+        fitted = LogisticRegressionModel.load(f"{folder}/{fold}").transform(rows.filter(own))
         return fitted.withColumn("risk", vector_to_array("__p")[1]).drop("__p", "__raw", "__class")
 
     return reduce(DataFrame.unionByName, map(predicted, sorted(seen))).drop("__x", "__y", "__fold")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import text_to_double
@@ -53,3 +54,11 @@ def test_few_or_equal_outcomes(spark, outcomes, known):
     rows = [(str(i), y, None if i % 2 else ["a"]) for i, y in enumerate(outcomes)]
     got = cross_fitted_risk(spark.createDataFrame(rows, "k string, y int, traits array<string>"), "k", "y").collect()
     assert len(got) == len(outcomes) and all((r.risk is not None) == bool(known) and 0 <= (r.risk or 0) <= 1 for r in got)
+
+
+def test_risks_after_rows_were_counted_while_written(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    rows = [(str(i), i % 2, ["a"]) for i in range(20)]
+    got = cross_fitted_risk(spark.createDataFrame(rows, "k string, y int, traits array<string>"), "k", "y").collect()
+    assert seen.get["rows"] == 3 and len(got) == 20 and all(0 < r.risk < 1 for r in got)
