@@ -39,17 +39,21 @@ EXPOSURE_SCHEMA = schema_of(
     "CPR string, class string, orders bigint, first_order timestamp_ntz, "
     "last_order timestamp_ntz")
 
+#: A micro-batch takes about this much of an extract's files.
+BATCH_BYTES = 1 << 30
+
 
 def stream_extract(spark: SparkSession, name: str, path: str,
-                   files_per_batch: int = 1) -> DataFrame:
+                   files_per_batch: int | None = None) -> DataFrame:
     """An extract read as a stream of Parquet files under its declared schema.
 
     ``path`` is a folder that receives extract files, or a single file (then
     its folder is watched for that file name only).  Files are taken oldest
-    first, ``files_per_batch`` per micro-batch.
+    first, ``files_per_batch`` per micro-batch, or by default as many as make up
+    ``BATCH_BYTES``: each batch has a fixed cost, so many small files share one.
     """
-    reader = (spark.readStream.schema(EXTRACTS[name])
-              .option("maxFilesPerTrigger", files_per_batch))
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(EXTRACTS[name]).option(*limit)
     fs = HadoopFS(spark)
     if fs.is_file(path):
         folder, _, file_name = path.rstrip("/").rpartition("/")
@@ -97,7 +101,7 @@ def ecg_stream_paced_detection(spark: SparkSession, data_dir: str,
 
 # ------------------------------------------------------- ECG conduction flags
 def run_conduction_flags(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                         cfg: StudyConfig = DEFAULT_CONFIG, files_per_batch: int = 1,
+                         cfg: StudyConfig = DEFAULT_CONFIG, files_per_batch: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Append each batch's flags per ECG; ``conduction_flags_table`` combines them.
 
@@ -209,7 +213,7 @@ def admissions_stream_episodes(spark: SparkSession, data_dir: str,
 
 # ------------------------------------------------- medication exposure counts
 def run_exposure_counts(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                        cfg: StudyConfig = DEFAULT_CONFIG, files_per_batch: int = 1,
+                        cfg: StudyConfig = DEFAULT_CONFIG, files_per_batch: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Append each batch's order counts per (CPR, class); ``exposure_counts_table`` adds them up."""
     table = AppendTable(spark, table_root, EXPOSURE_SCHEMA)

@@ -73,7 +73,7 @@ def test_a_later_session_resumes_the_same_run(spark, scratch_dir):
     folder = jobs._run_folder(spark, "ecg_stream_conduction_flags", f"{scratch_dir}/ecg.parquet")
     batches = AppendTable(spark, f"{folder}/table", jobs.FLAGS_SCHEMA).committed()
     assert sorted(jobs.ecg_stream_conduction_flags(spark, scratch_dir).collect()) == sorted(first)
-    assert AppendTable(spark, f"{folder}/table", jobs.FLAGS_SCHEMA).committed() == batches and len(batches) == 2
+    assert AppendTable(spark, f"{folder}/table", jobs.FLAGS_SCHEMA).committed() == batches and len(batches) == 1
 
 
 def test_append_table_is_idempotent_under_replays(spark, scratch_dir):
@@ -143,3 +143,16 @@ def test_merge_operator_matches_stream_rule(spark):
     eps = episodes_of(df)
     assert eps.filter(F.col("CPR") == "c1").count() == 1
     assert merge_episodes is not None
+
+
+def batch_rows(run):
+    """Rows of each batch that a finished stream had."""
+    run.awaitTermination()
+    return [p["numInputRows"] for p in run.recentProgress if p["numInputRows"]]
+
+
+def test_small_files_share_a_batch_of_flags(spark, scratch_dir):
+    write_batches(spark, ECG_ROWS, ECG, f"{scratch_dir}/src", 4)
+    # The rows of a batch are counted once for each time that it is read.
+    assert len(batch_rows(jobs.run_conduction_flags(spark, f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ck"))) == 1
+    assert jobs.conduction_flags_table(spark, f"{scratch_dir}/out").count() == 2
