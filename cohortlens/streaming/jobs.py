@@ -148,7 +148,7 @@ def _merge_new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def run_admissions_merge(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         files_per_batch: int = 1,
+                         files_per_batch: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Append arriving admission rows that have not been seen to a Parquet table.
 

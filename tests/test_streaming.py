@@ -156,3 +156,9 @@ def test_small_files_share_a_batch_of_flags(spark, scratch_dir):
     # The rows of a batch are counted once for each time that it is read.
     assert len(batch_rows(jobs.run_conduction_flags(spark, f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ck"))) == 1
     assert jobs.conduction_flags_table(spark, f"{scratch_dir}/out").count() == 2
+
+
+def test_small_files_share_a_batch_of_merged_rows(spark, scratch_dir):
+    write_batches(spark, STAYS, ADMISSIONS, f"{scratch_dir}/src", 4)
+    assert len(batch_rows(jobs.run_admissions_merge(spark, f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ck"))) == 1
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == 6
