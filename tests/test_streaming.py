@@ -168,3 +168,9 @@ def test_small_files_share_a_batch_of_episodes(spark, scratch_dir):
     write_batches(spark, STAYS, ADMISSIONS, f"{scratch_dir}/src", 4)
     assert len(batch_rows(jobs.run_admission_episodes(spark, f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ck"))) == 1
     assert jobs.episodes_table(spark, f"{scratch_dir}/out").count() == 3
+
+
+def test_small_files_share_a_batch_of_paced_lines(spark, scratch_dir):
+    write_batches(spark, ECG_ROWS, ECG, f"{scratch_dir}/src", 4)
+    assert len(batch_rows(jobs.run_paced_detection(spark, f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ck"))) == 1
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == 2
