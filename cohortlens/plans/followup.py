@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, StudyConfig
 from cohortlens.functions.time import days_between, instant_date, local_to_instant
-from cohortlens.operators.joins import interval_join, join_null_safe
+from cohortlens.operators.joins import interval_join, join_null_safe, maybe_in
 from cohortlens.plans._base import open_study
 from cohortlens.sources.storage import checkpoint_root
 
@@ -84,8 +84,10 @@ def cohort_patient_timeline(spark: SparkSession, data_dir: str,
         events(reg.medication, "order", "ORD_DATE", "ATC_CODE"),
     ])
     patients = s.cohort.select("PID", "CPR", "TAVI_YMD").distinct()
-    return join_null_safe(everything, patients, ["PID", "CPR"]).select(
-        "PID", "CPR", "kind", "time", "code", F.datediff("date", "TAVI_YMD").alias("day")).distinct()
+    # Repeats go first: an ECG has a row for each of its components.
+    once = maybe_in(everything, patients, ["PID", "CPR"]).distinct()
+    return join_null_safe(once, patients, ["PID", "CPR"]).select(
+        "PID", "CPR", "kind", "time", "code", F.datediff("date", "TAVI_YMD").alias("day"))
 
 
 def pacemaker_risk_by_valve_type(spark: SparkSession, data_dir: str,
