@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, StudyConfig
 from cohortlens.functions.numeric import count_distinct_with_null, is_integer_text
+from cohortlens.functions.rows import row_hash
 from cohortlens.plans._base import open_study
 from cohortlens.sources.registry import Registry, load_registry
 from cohortlens.sources.schemas import SOURCE_ORDER
@@ -92,14 +93,9 @@ def profile_of(reg: Registry, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
 def repeated_rows(df: DataFrame) -> DataFrame:
     """One row: all rows of ``df``, distinct rows, and distinct rows that occur more than once.
 
-    Rows are grouped by a hash first.  Only those that share theirs with another row
-    are compared in full, so free text is shuffled for them alone.
+    A hash stands in for each row, so that free text is not shuffled.
     """
-    own = F.xxhash64(*df.columns)
-    hashes = df.groupBy(own.alias("__hash")).agg(F.count(F.lit(1)).alias("__k"))
-    shared = df.withColumn("__hash", own).join(hashes.filter("__k > 1").select("__hash"), "__hash", "left_semi")
-    counts = hashes.filter("__k = 1").select("__k").unionByName(
-        shared.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__k")).select("__k"))
+    counts = df.select(row_hash(df).alias("__row")).groupBy("__row.a", "__row.b").agg(F.count(F.lit(1)).alias("__k"))
     return counts.agg(F.coalesce(F.sum("__k"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
                       F.count_if(F.col("__k") > 1).alias("groups"))
 

@@ -30,3 +30,9 @@ def test_keys_that_may_occur_include_all_that_do(spark):
     few = many.filter("id % 1000 = 0").select("k")
     left = [r.id for r in maybe_in(many, few, ["k"]).collect()]
     assert set(range(0, 20_000, 1000)) <= set(left) and len(left) == len(set(left)) < 100
+
+
+def test_repeated_rows_are_counted_without_a_join(spark):
+    df = spark.createDataFrame([("a", None), (None, "a"), ("a", None), (None, None)], "x string, y string")
+    counts = audit.repeated_rows(df)
+    assert tuple(counts.first()) == (4, 3, 1) and "Join" not in plan(counts)
