@@ -36,3 +36,18 @@ def test_repeated_rows_are_counted_without_a_join(spark):
     df = spark.createDataFrame([("a", None), (None, "a"), ("a", None), (None, None)], "x string, y string")
     counts = audit.repeated_rows(df)
     assert tuple(counts.first()) == (4, 3, 1) and "Join" not in plan(counts)
+
+
+def test_components_of_an_ecg_count_once_over_its_times_and_patients(spark):
+    a, b, c = DEFAULT_CONFIG.ecg_codes[:3]
+    s = study_of(spark, [component("p", "e", a), component("p", "e", a), component("p", "e", b, hour=9), component("q", "e", c)])
+    found = lambda df: sorted((r.PID, r.ECG_YMDHMS.hour, r.components) for r in df.collect())
+    assert found(s.ecg_times()) == [("p", 8, 3), ("p", 9, 3), ("q", 8, 3)]
+    assert found(s.ecg_times(spark.createDataFrame([("p",)], "PID string"))) == [("p", 8, 2), ("p", 9, 2)]
+
+
+def test_rows_of_chosen_ecgs_are_reduced_before_the_join(spark):
+    s = study_of(spark, [component("p", "e", 1), component("p", "e", 2), component(None, "e", 1), component("p", "f", 1)])
+    rows = s.rows_of_ecgs(spark.createDataFrame([("p", "e"), ("p", "e"), (None, "e")], "PID string, ECG_ID string"))
+    assert sorted((r.PID or "", r.ECG_ID, r.ECG_NPU) for r in rows.collect()) == [("", "e", 1), ("p", "e", 1), ("p", "e", 2)]
+    assert "LeftSemi" not in plan(rows)
