@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.config import DEFAULT_CONFIG, StudyConfig
 from cohortlens.functions.numeric import is_integer_text, is_number_text, text_to_double
 from cohortlens.functions.text import any_flag, mentions_block_any_case
-from cohortlens.operators.joins import join_null_safe, semi_join
+from cohortlens.operators.joins import anti_join, join_null_safe, semi_join
 from cohortlens.plans._base import open_study
 from cohortlens.plans.devices import numbered
 from cohortlens.plans.study import Study
@@ -130,9 +130,8 @@ def ecg_measure_quantiles(spark: SparkSession, data_dir: str,
 def ecgs_around_index(s: Study) -> DataFrame:
     """Index patients with their last usable ECG before and first one after the index date."""
     idx = s.index_patients
-    e = semi_join(s.reg.ecg.filter(F.col("ECG_ID").isNotNull()), idx.select("PID"), ["PID"])
-    e = semi_join(e, s.usable_ecgs, ["ECG_ID"])
-    ecgs = e.select("PID", "ECG_ID", "ECG_YMDHMS").distinct()
+    usable = semi_join(s.ecg_times().filter(F.col("components") >= F.lit(s.cfg.min_components)), idx.select("PID"), ["PID"])
+    ecgs = anti_join(usable, s.paced, ["ECG_ID"]).select("PID", "ECG_ID", "ECG_YMDHMS")
     pairs = join_null_safe(idx, ecgs, ["PID"])
     d = F.to_date("ECG_YMDHMS")
     pre = pairs.filter(d < F.col("TAVI_YMD"))
