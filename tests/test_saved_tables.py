@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from cohortlens.plans import comparison
 from cohortlens.plans._base import open_study
@@ -31,3 +32,13 @@ def test_a_run_equals_itself(spark, data_root, scratch_dir):
     tables = comparison.run_tables(open_study(spark, f"{data_root}/odd"))
     got = comparison.compare_with_saved(tables, comparison.save_as_text(tables, scratch_dir)).collect()
     assert len(got) == 10 and all(r.saved == r.fresh == r.equal for r in got)
+
+
+def test_rows_pair_off_within_patients_that_differ(spark, scratch_dir):
+    rows = lambda *r: spark.createDataFrame(r, "CPR string, x string")
+    saved = rows(("a", "1"), ("a", "1"), ("b", "1"), ("b", "1"), ("b", "2"), ("c", "1"), (None, "1"))
+    fresh = rows(("a", "1"), ("a", "1"), ("b", "1"), ("b", "2"), ("b", "3"), ("d", "1"), (None, "1"))
+    folder = comparison.save_as_text({"t": saved}, scratch_dir)
+    files = [n for n in os.listdir(f"{folder}/t") if n.startswith("part-")]
+    assert files and all(n.endswith(".gz") for n in files)
+    assert [tuple(r) for r in comparison.compare_with_saved({"t": fresh}, folder).collect()] == [("t", 7, 7, 5)]
