@@ -12,6 +12,7 @@ from cohortlens.operators.joins import anti_join, join_null_safe, semi_join
 from cohortlens.plans._base import open_study
 from cohortlens.plans.devices import numbered
 from cohortlens.plans.study import Study
+from cohortlens.sources.storage import checkpoint_root
 
 
 def ecg_conduction_text_flags(spark: SparkSession, data_dir: str,
@@ -131,7 +132,9 @@ def ecgs_around_index(s: Study) -> DataFrame:
     """Index patients with their last usable ECG before and first one after the index date."""
     idx = s.index_patients
     usable = semi_join(s.ecg_times().filter(F.col("components") >= F.lit(s.cfg.min_components)), idx.select("PID"), ["PID"])
-    ecgs = anti_join(usable, s.paced, ["ECG_ID"]).select("PID", "ECG_ID", "ECG_YMDHMS")
+    checkpoint_root(idx.sparkSession)
+    # Read three times below, and small next to the extract.
+    ecgs = anti_join(usable, s.paced, ["ECG_ID"]).select("PID", "ECG_ID", "ECG_YMDHMS").checkpoint()
     pairs = join_null_safe(idx, ecgs, ["PID"])
     d = F.to_date("ECG_YMDHMS")
     pre = pairs.filter(d < F.col("TAVI_YMD"))
@@ -153,14 +156,13 @@ def conduction_change_after_index(spark: SparkSession, data_dir: str,
     A value that is not a number, or is absent, is null, and so is its change.
     """
     s = open_study(spark, data_dir, cfg)
-    out = ecgs_around_index(s)
+    out = ecgs_around_index(s).checkpoint()
     chosen = out.select("PID", F.explode(F.array("pre_ECG_ID", "post_ECG_ID")).alias("ECG_ID")) \
         .filter("ECG_ID is not null")
     measured = {"PR": cfg.npu_pr, "QRS": cfg.npu_qrs}
-    values = join_null_safe(s.reg.ecg.filter(F.col("ECG_NPU").isin(*measured.values())), chosen,
-                            ["PID", "ECG_ID"], "left_semi").groupBy("PID", "ECG_ID").agg(*[
-                                text_to_double(F.max(F.when(F.col("ECG_NPU") == code, F.col("ECG_TEXT")))).alias(name)
-                                for name, code in measured.items()])
+    values = s.rows_of_ecgs(chosen).filter(F.col("ECG_NPU").isin(*measured.values())).groupBy("PID", "ECG_ID").agg(*[
+        text_to_double(F.max(F.when(F.col("ECG_NPU") == code, F.col("ECG_TEXT")))).alias(name)
+        for name, code in measured.items()])
     for when in ("pre", "post"):
         v = values.select(F.col("PID").alias("__pid"), F.col("ECG_ID").alias("__id"),
                           *[F.col(name).alias(f"{name}_{when}") for name in measured])
