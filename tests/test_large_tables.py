@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG
 from cohortlens.operators.joins import maybe_in
-from cohortlens.plans import audit
+from cohortlens.plans import audit, ecg
 from cohortlens.plans.study import Study
 from cohortlens.sources.registry import Registry
 from cohortlens.sources.schemas import ECG, EXTRACTS
@@ -16,9 +16,9 @@ def plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
-def study_of(spark, ecg):
+def study_of(spark, rows):
     empty = {name: spark.createDataFrame([], schema) for name, schema in EXTRACTS.items()}
-    return Study(Registry(**(empty | {"ecg": spark.createDataFrame(ecg, ECG)})))
+    return Study(Registry(**(empty | {"ecg": spark.createDataFrame(rows, ECG)})))
 
 
 def component(pid, ecg, code, text="1", hour=8):
@@ -43,7 +43,10 @@ def test_components_of_an_ecg_count_once_over_its_times_and_patients(spark):
     s = study_of(spark, [component("p", "e", a), component("p", "e", a), component("p", "e", b, hour=9), component("q", "e", c)])
     found = lambda df: sorted((r.PID, r.ECG_YMDHMS.hour, r.components) for r in df.collect())
     assert found(s.ecg_times()) == [("p", 8, 3), ("p", 9, 3), ("q", 8, 3)]
-    assert found(s.ecg_times(spark.createDataFrame([("p",)], "PID string"))) == [("p", 8, 2), ("p", 9, 2)]
+    of_one = s.ecg_times(spark.createDataFrame([("p",)], "PID string"))
+    assert found(of_one) == [("p", 8, 2), ("p", 9, 2)]
+    # Rows of other patients are dropped below the aggregation of components, not after it.
+    assert "getbit" in plan(of_one).split("bit_or(CASE")[-1]
 
 
 def test_rows_of_chosen_ecgs_are_reduced_before_the_join(spark):
@@ -51,3 +54,7 @@ def test_rows_of_chosen_ecgs_are_reduced_before_the_join(spark):
     rows = s.rows_of_ecgs(spark.createDataFrame([("p", "e"), ("p", "e"), (None, "e")], "PID string, ECG_ID string"))
     assert sorted((r.PID or "", r.ECG_ID, r.ECG_NPU) for r in rows.collect()) == [("", "e", 1), ("p", "e", 1), ("p", "e", 2)]
     assert "LeftSemi" not in plan(rows)
+
+
+def test_measures_are_read_for_chosen_ecgs_only(spark, data_root):
+    assert "LeftSemi" not in plan(ecg.conduction_change_after_index(spark, f"{data_root}/sf0.001"))
