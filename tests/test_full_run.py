@@ -15,6 +15,8 @@ def test_full_run_resumes_without_rewriting(spark, data_root, scratch_dir):
         "tavi_index_episodes", "device_outcome_episodes", "study_cohort_baseline",
         "index_ecg_selection", "prior_medication_exposure", "baseline_characteristics_table",
         "ecg_findings_table", "abnormal_ecg_table", "abnormal_ecg_chi_squared"}
+    # What several steps read is written once, not found anew from the extracts by each.
+    assert all(full_run.RunFolder(spark, out).current(step) for step in ("ecg_candidates", "exposed_classes"))
     path, fmt = first["abnormal_ecg_table"]
     assert fmt == "tsv"
     text = spark.read.text(path).collect()
