@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import text_to_double
-from cohortlens.sources.storage import checkpoint_root, job_folder
+from cohortlens.sources.storage import checkpoint_root
 
 #: Phrases of up to this many words are told apart.
 PHRASE_WORDS = 3
@@ -61,20 +61,18 @@ def cross_fitted_risk(df: DataFrame, key: str, outcome: str, folds: int = 5, wid
     unknown = rows.withColumn("risk", F.lit(None).cast("double"))
     if not seen or min(lo for lo, _ in seen.values()) == max(hi for _, hi in seen.values()) or len(seen) == 1:
         return unknown.drop("__x", "__y", "__fold")
-    model = LogisticRegression(featuresCol="__x", labelCol="__y", probabilityCol="__p", rawPredictionCol="__raw",
-                               predictionCol="__class", family="binomial", maxIter=steps, regParam=penalty, elasticNetParam=sparse,
-                               standardization=False)
-
-    folder = job_folder(df.sparkSession, "risk_models")
+    model = LogisticRegression(featuresCol="__x", labelCol="__y", family="binomial", maxIter=steps,
+                               regParam=penalty, elasticNetParam=sparse, standardization=False)
 
     def predicted(fold: int) -> DataFrame:
         own = F.col("__fold") == fold
         others = {v for f, limits in seen.items() if f != fold for v in limits}
         if len(others) == 1:
             return rows.filter(own).withColumn("risk", F.lit(others.pop()))
-        # A fitted model holds on to its session, which tasks cannot receive once rows were counted by an Observation.
-        model.fit(rows.filter(~own)).save(f"{folder}/{fold}")
-        fitted = LogisticRegressionModel.load(f"{folder}/{fold}").transform(rows.filter(own))
-        return fitted.withColumn("risk", vector_to_array("__p")[1]).drop("__p", "__raw", "__class")
+        # Tasks get the weights alone: a model holds on to its session, which they cannot always receive.
+        fitted = model.fit(rows.filter(~own))
+        weights, intercept = fitted.coefficients.toArray(), fitted.intercept
+        risk = F.udf(lambda x: float(1 / (1 + np.exp(-(x.dot(weights) + intercept)))), "double")
+        return rows.filter(own).withColumn("risk", risk("__x"))
 
     return reduce(DataFrame.unionByName, map(predicted, sorted(seen))).drop("__x", "__y", "__fold")
