@@ -32,6 +32,12 @@ def test_keys_that_may_occur_include_all_that_do(spark):
     assert set(range(0, 20_000, 1000)) <= set(left) and len(left) == len(set(left)) < 100
 
 
+def test_few_other_rows_stay_when_the_keys_fill_the_table(spark):
+    many = spark.range(50_000).select(F.when(F.col("id") > 0, F.col("id").cast("string")).alias("k"), "id")
+    left = [r.id for r in maybe_in(many, many.filter("id < 4000").select("k"), ["k"], words=1 << 10).collect()]
+    assert set(range(4000)) <= set(left) and len(left) == len(set(left)) < 4000 + 46_000 / 100
+
+
 def test_repeated_rows_are_counted_without_a_join(spark):
     df = spark.createDataFrame([("a", None), (None, "a"), ("a", None), (None, None)], "x string, y string")
     counts = audit.repeated_rows(df)
